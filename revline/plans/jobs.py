@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
+from revline.plans import reports
 from revline.plans.inputs import load_inputs
+from revline.session import run_dir
 
 QUARTER = (dt.date(2024, 4, 1), dt.date(2024, 6, 30))
 CHART_PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 6, 30))
@@ -270,3 +272,26 @@ def unnecessary_transfer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
     dealers = i.accounts.select("account_id", "dealer_code", F.trim("dealer_name").alias("dealer_name"), "area")
     return i.classified.join(dealers, "account_id", "left")
+
+
+def daily_utilization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_utilization_report(load_inputs(spark, data_dir), run_dir(spark, "daily_utilization"),
+                                            CHART_PERIOD)
+
+
+def positive_balance_transfer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.positive_balance_transfer_audit(load_inputs(spark, data_dir), run_dir(spark, "audit"))
+
+
+def transfer_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.transfer_classification_report(load_inputs(spark, data_dir), run_dir(spark, "classification"))
+
+
+def transfer_classification_with_flows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.transfer_classification_with_flows_report(
+        load_inputs(spark, data_dir), run_dir(spark, "classification_with_flows")
+    )
+
+
+def export_account_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.export_account_reports(load_inputs(spark, data_dir), run_dir(spark, "account_reports"))

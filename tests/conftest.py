@@ -20,10 +20,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = tempfile.mkdtemp(prefix="revline-tests-")
-        session.conf.set("spark.checkpoint.dir", shared)
-        session.sparkContext.setCheckpointDir(shared)
+    if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revline-tests-"))
     yield session
     session.stop()
 
