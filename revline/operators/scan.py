@@ -55,14 +55,16 @@ def prefix_scan(
     """
     names = [n for n, _, _ in measures]
     ops = {n: op for n, _, op in measures}
+    # Block ids are declared non-NULL (order is non-NULL) so that the optimizer
+    # infers no extra filter per branch and the shuffle of ``df`` is reused.
     rows = df.withColumns({f"_v_{n}": v for n, v, _ in measures}).withColumn(
-        "_b1", F.shiftright(F.col(order), shift)
+        "_b1", F.coalesce(F.shiftright(F.col(order), shift), F.lit(0).cast("bigint"))
     )
 
     blocks = (
         rows.groupBy(key, "_b1")
         .agg(*[_AGG[ops[n]](f"_v_{n}").alias(f"_t_{n}") for n in names])
-        .withColumn("_b2", F.shiftright(F.col("_b1"), shift))
+        .withColumn("_b2", F.coalesce(F.shiftright(F.col("_b1"), shift), F.lit(0).cast("bigint")))
     )
     supers = blocks.groupBy(key, "_b2").agg(
         *[_AGG[ops[n]](f"_t_{n}").alias(f"_t_{n}") for n in names]
@@ -92,7 +94,10 @@ def prefix_scan(
     )
 
     w_row = Window.partitionBy(key, "_b1").orderBy(order).rowsBetween(before, -1)
-    out = rows.join(blocks, [key, "_b1"])
+    # Rows must be clustered by (key, block) for the last window anyway: a
+    # shuffled hash join on those keys provides it, where broadcasting the
+    # (underestimated) row side would not.
+    out = rows.join(blocks.hint("shuffle_hash"), [key, "_b1"])
     out = out.withColumns(
         {
             n: _combine(ops[n], F.col(f"_p_{n}"), _AGG[ops[n]](f"_v_{n}").over(w_row))

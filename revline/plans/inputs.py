@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +19,22 @@ from revline.sources.tables import read_table
 class Inputs:
     """Lazily derived frames over one folder of statement tables.
 
-    Nothing is computed until an action runs; each property is built once per
-    instance so that a job combining several analyses shares their plans.
+    Each property is built once per instance, so a job combining several
+    analyses shares their plans. With ``materialize`` the
+    de-duplicated movements and the ledger are checkpointed to the shared
+    checkpoint folder when first used: every later branch reads them back
+    instead of re-running the parse, de-duplication and prefix scan, and a
+    lost executor never recomputes them from the raw lines.
     """
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
+
     spark: SparkSession
     data_dir: str
     fmt: str = "parquet"
     shift: int = SCAN_SHIFT
-    _cache: dict = field(default_factory=dict, repr=False)
+    materialize: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, self.fmt)
@@ -50,11 +57,11 @@ class Inputs:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return normalize_movements(self.lines)
+        return self._cut(normalize_movements(self.lines))
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return build_ledger(self.movements, self.accounts, self.shift)
+        return self._cut(build_ledger(self.movements, self.accounts, self.shift))
 
     @cached_property
     def closing(self) -> DataFrame:
@@ -65,6 +72,8 @@ class Inputs:
         return classify_transfers(self.ledger)
 
 
-def load_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet", shift: int = SCAN_SHIFT) -> Inputs:
+def load_inputs(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", shift: int = SCAN_SHIFT, materialize: bool = False
+) -> Inputs:
     """Open the statement tables found in ``data_dir``."""
-    return Inputs(spark, data_dir, fmt, shift)
+    return Inputs(spark, data_dir, fmt, shift, materialize)
