@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
-from revline.plans import reports
+from revline.plans import ingest, reports
 from revline.plans.inputs import load_inputs
 from revline.session import run_dir
 
@@ -295,3 +295,15 @@ def transfer_classification_with_flows_report(spark: SparkSession, data_dir: str
 
 def export_account_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_account_reports(load_inputs(spark, data_dir), run_dir(spark, "account_reports"))
+
+
+def ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return ingest.ingest_statement_files(
+        spark, i.lines, i.files, run_dir(spark, "ingest"), cutoffs=[dt.datetime(2025, 1, 1)]
+    )
+
+
+def incremental_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return ingest.incremental_ledger_update(spark, i.lines, i.accounts, run_dir(spark, "incremental"))
