@@ -152,3 +152,31 @@ def test_late_lines_streamed_in_batches(spark):
     sink(_late_df(spark, LATE_ROWS[9:]), 2)
     sink(_late_df(spark, LATE_ROWS[9:]), 2)
     assert {tuple(r) for r in sink.late().collect()} == _late_brute_force()
+
+
+def test_batch_stopped_before_commit_is_applied_again(spark):
+    acc = accounts(spark, limit="1000", opening="100", previous=None, effective=None)
+    root = _root()
+    store = statements.alert_store(spark, root, acc, buckets=4, shift=2)
+    merge = statements.merge_into(store)
+    merge(_lines(spark, BATCHES[0]), 0)
+    publish = store.before_commit
+
+    def stop(*args):
+        publish(*args)
+        raise RuntimeError("executor lost")  # made up: the batch dies after its tables, before its manifest
+
+    store.before_commit = stop
+    try:
+        merge(_lines(spark, BATCHES[1]), 1)
+    except RuntimeError:
+        pass
+    # a restarted query builds a fresh store over the same folder and replays batch 1
+    again = statements.alert_store(spark, root, acc, buckets=4, shift=2)
+    assert again.committed_batch() == 0 and again.committed_source_batch() == 0
+    statements.merge_into(again)(_lines(spark, BATCHES[1]), 1)
+    assert again.committed_batch() == 1
+    assert [r.seq for r in statements.stored_movements(again).orderBy("seq").collect()] == [9, 10, 11]
+    events = sorted((r.batch, r.seq, r.event) for r in statements.alert_events(again).collect())
+    assert events == [(0, 11, "raised"), (1, 11, "withdrawn")]
+    assert statements.standing_alerts(again).count() == 0
