@@ -72,6 +72,46 @@ def over_limit_days(closing: DataFrame) -> DataFrame:
     )
 
 
+def over_limit_episodes(closing: DataFrame, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Runs of consecutive calendar days an account stays drawn beyond its limit in force.
+
+    A balance holds from its active day until the next one, so an episode
+    starts on an active day closing with utilisation above 1 and lasts until
+    the day before the next active day that does not (or through ``end``). An
+    unknown (NULL) utilisation ends an episode. Columns: ``account_id,
+    start_date, end_date, days, active_days, peak_utilization``.
+
+    Islands come from one window per account over its closing rows -- at most
+    one row per calendar day, so bounded by the time span whatever the volume --
+    numbering each run by the count of rows not over the limit before it.
+    """
+    w = Window.partitionBy("account_id").orderBy("op_date")
+    over = F.coalesce(F.col("utilization") > 1, F.lit(False))
+    rows = closing.filter(F.col("op_date") <= F.lit(end)).select(
+        "account_id",
+        "op_date",
+        "utilization",
+        over.alias("_over"),
+        F.sum(F.when(over, 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+        F.lead("op_date").over(w).alias("_next"),
+    )
+    runs = rows.filter("_over").groupBy("account_id", "_run").agg(
+        F.min("op_date").alias("start_date"),
+        F.max(F.struct("op_date", "_next")).alias("_last"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.max("utilization").alias("peak_utilization"),
+    )
+    end_date = F.coalesce(F.date_sub(F.col("_last._next"), 1), F.lit(end))
+    return runs.select(
+        "account_id",
+        "start_date",
+        end_date.alias("end_date"),
+        (F.datediff(end_date, F.col("start_date")) + 1).cast("long").alias("days"),
+        "active_days",
+        "peak_utilization",
+    )
+
+
 def calendar_daily_balance(closing: DataFrame, end: dt.date = CALENDAR_END) -> DataFrame:
     """Every calendar day from each account's first active day through ``end``,
     carrying the latest closing balance, limit and utilisation forward.

@@ -326,3 +326,23 @@ DUPLICATE_MOVEMENT_REPORT_SQL = """SELECT account_id, seq, count(*) AS copies, c
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
        count(DISTINCT (data_operazione, data_valuta, descrizione, importo, divisa)) > 1 AS conflicting
 FROM statement_lines GROUP BY account_id, seq HAVING count(*) > 1"""
+
+# calendar days expanded, then islands of consecutive over-limit days
+OVER_LIMIT_EPISODES_SQL = f"""WITH {LEDGER_CTES},
+spans AS (
+    SELECT account_id, op_date, utilization,
+           coalesce(lead(op_date) OVER (PARTITION BY account_id ORDER BY op_date) - 1, DATE '2025-12-31') AS until
+    FROM closing WHERE op_date <= DATE '2025-12-31'
+),
+days AS (
+    SELECT account_id, op_date, utilization,
+           CAST(unnest(generate_series(CAST(op_date AS TIMESTAMP), CAST(until AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM spans
+),
+over AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS island
+    FROM days WHERE utilization > 1
+)
+SELECT account_id, min(day) AS start_date, max(day) AS end_date, count(*) AS days,
+       count(*) FILTER (WHERE day = op_date) AS active_days, max(utilization) AS peak_utilization
+FROM over GROUP BY account_id, island"""

@@ -110,6 +110,11 @@ def over_limit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.over_limit_days(load_inputs(spark, data_dir).closing)
 
 
+def over_limit_episodes(spark: SparkSession, data_dir: str, end: dt.date = CALENDAR_END) -> DataFrame:
+    """How long each account stayed drawn beyond its limit, run by run, and how far."""
+    return daily.over_limit_episodes(load_inputs(spark, data_dir).closing, end)
+
+
 def calendar_daily_balance(spark: SparkSession, data_dir: str, end: dt.date = CALENDAR_END) -> DataFrame:
     return daily.calendar_daily_balance(load_inputs(spark, data_dir).closing, end)
 

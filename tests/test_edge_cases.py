@@ -106,3 +106,24 @@ def test_copies_give_one_movement(spark):
     dup = lines.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 1 day"))
     moves = normalize_movements(lines.unionByName(dup).unionByName(lines))
     assert moves.count() == 15
+
+
+def test_over_limit_episodes_follow_carried_balances(spark):
+    # closing rows made up for the test: (account, day, utilisation)
+    rows = [
+        (1, D(2025, 12, 1), 0.5),
+        (1, D(2025, 12, 3), 1.2),
+        (1, D(2025, 12, 5), 1.5),
+        (1, D(2025, 12, 8), 0.9),
+        (1, D(2025, 12, 10), float("inf")),
+        (1, D(2025, 12, 11), None),
+        (1, D(2025, 12, 20), 1.01),
+        (2, D(2025, 12, 30), 1.0),
+    ]
+    closing = spark.createDataFrame(rows, "account_id long, op_date date, utilization double")
+    got = sorted(tuple(r) for r in daily.over_limit_episodes(closing, D(2025, 12, 31)).collect())
+    assert got == [
+        (1, D(2025, 12, 3), D(2025, 12, 7), 5, 2, 1.5),
+        (1, D(2025, 12, 10), D(2025, 12, 10), 1, 1, float("inf")),
+        (1, D(2025, 12, 20), D(2025, 12, 31), 12, 1, 1.01),
+    ]
