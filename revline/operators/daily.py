@@ -176,6 +176,47 @@ def daily_portfolio_exposure(
     )
 
 
+def dealer_group_daily_exposure(calendar: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Exposure of each dealer group (``dealer_code``, which may own several lines) per calendar day.
+
+    Over the calendar-day balances of the group's accounts: accounts, drawn
+    (sum of ``-balance`` where negative), in credit, limits (NULL ignored),
+    unknown balances, and the group's utilisation ``drawn / limits`` (0 when
+    nothing is drawn, infinity for drawn money against zero limits). Accounts
+    without a credit line have no dealer and are left out. The calendar has at
+    most one row per account and day, and the aggregate combines map-side, so
+    a large group never gathers its rows in one task.
+    """
+    dealers = accounts.select("account_id", "dealer_code")
+    zero = F.lit(0).cast(MONEY)
+    totals = (
+        calendar.join(dealers, "account_id")
+        .groupBy("dealer_code", "day")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum(F.when(F.col("balance") < 0, -F.col("balance"))).alias("drawn"),
+            F.sum(F.when(F.col("balance") > 0, F.col("balance"))).alias("in_credit"),
+            F.sum("credit_limit").alias("limits"),
+            F.count(F.when(F.col("balance").isNull(), 1)).alias("unknown_balances"),
+        )
+        .select(
+            "dealer_code",
+            "day",
+            "accounts",
+            F.coalesce(F.col("drawn").cast(MONEY), zero).alias("drawn"),
+            F.coalesce(F.col("in_credit").cast(MONEY), zero).alias("in_credit"),
+            F.coalesce(F.col("limits").cast(MONEY), zero).alias("limits"),
+            "unknown_balances",
+        )
+    )
+    utilization = (
+        F.when(F.col("drawn") == 0, F.lit(0.0))
+        .when(F.col("limits") == 0, F.lit(float("inf")))
+        .otherwise(F.col("drawn").cast("double") / F.col("limits").cast("double"))
+    )
+    return totals.withColumn("utilization", utilization)
+
+
 def average_daily_utilization(calendar: DataFrame) -> DataFrame:
     """Calendar-day mean and peak utilisation per account and month (infinity propagates)."""
     return (

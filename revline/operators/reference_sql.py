@@ -346,3 +346,17 @@ over AS (
 SELECT account_id, min(day) AS start_date, max(day) AS end_date, count(*) AS days,
        count(*) FILTER (WHERE day = op_date) AS active_days, max(utilization) AS peak_utilization
 FROM over GROUP BY account_id, island"""
+
+DEALER_GROUP_DAILY_EXPOSURE_SQL = f"""WITH cal AS ({CALENDAR_DAILY_BALANCE_SQL}),
+g AS (
+    SELECT a.dealer_code, c.day, count(*) AS accounts,
+           CAST(coalesce(sum(-c.balance) FILTER (WHERE c.balance < 0), 0) AS DECIMAL(18,2)) AS drawn,
+           CAST(coalesce(sum(c.balance) FILTER (WHERE c.balance > 0), 0) AS DECIMAL(18,2)) AS in_credit,
+           CAST(coalesce(sum(c.credit_limit), 0) AS DECIMAL(18,2)) AS limits,
+           count(*) FILTER (WHERE c.balance IS NULL) AS unknown_balances
+    FROM cal c JOIN credit_lines a ON a.account_id = c.account_id
+    GROUP BY a.dealer_code, c.day
+)
+SELECT *, CASE WHEN drawn = 0 THEN 0.0 WHEN limits = 0 THEN 'inf'::DOUBLE
+               ELSE CAST(drawn AS DOUBLE) / CAST(limits AS DOUBLE) END AS utilization
+FROM g"""

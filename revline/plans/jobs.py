@@ -124,6 +124,12 @@ def daily_portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_portfolio_exposure(calendar, *WHOLE_SPAN)
 
 
+def dealer_group_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn amount, credit balances and limits of every dealer group on every calendar day."""
+    i = load_inputs(spark, data_dir)
+    return daily.dealer_group_daily_exposure(daily.calendar_daily_balance(i.closing, CALENDAR_END), i.accounts)
+
+
 def average_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = daily.calendar_daily_balance(load_inputs(spark, data_dir).closing, CALENDAR_END)
     return daily.average_daily_utilization(calendar)

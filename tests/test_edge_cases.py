@@ -127,3 +127,24 @@ def test_over_limit_episodes_follow_carried_balances(spark):
         (1, D(2025, 12, 10), D(2025, 12, 10), 1, 1, float("inf")),
         (1, D(2025, 12, 20), D(2025, 12, 31), 12, 1, 1.01),
     ]
+
+
+def test_dealer_group_exposure_adds_the_group_lines(spark):
+    # calendar rows and credit lines made up for the test: lines 1 and 2 share dealer DLR1
+    cal = spark.createDataFrame(
+        [
+            (1, D(2025, 1, 2), Decimal("-300.00"), Decimal("1000.00")),
+            (2, D(2025, 1, 2), Decimal("50.00"), Decimal("500.00")),
+            (3, D(2025, 1, 2), None, Decimal("0.00")),
+            (3, D(2025, 1, 3), Decimal("-10.00"), Decimal("0.00")),
+        ],
+        "account_id long, day date, balance decimal(18,2), credit_limit decimal(18,2)",
+    )
+    acc = spark.createDataFrame([(1, "DLR1"), (2, "DLR1"), (3, "DLR3")], "account_id long, dealer_code string")
+    got = {(r.dealer_code, r.day): r for r in daily.dealer_group_daily_exposure(cal, acc).collect()}
+    g = got[("DLR1", D(2025, 1, 2))]
+    assert (g.accounts, g.drawn, g.in_credit, g.limits, g.unknown_balances) == (
+        2, Decimal("300.00"), Decimal("50.00"), Decimal("1500.00"), 0)
+    assert g.utilization == 0.2
+    assert (got[("DLR3", D(2025, 1, 2))].unknown_balances, got[("DLR3", D(2025, 1, 2))].utilization) == (1, 0.0)
+    assert got[("DLR3", D(2025, 1, 3))].utilization == float("inf")
