@@ -233,3 +233,25 @@ def dealer_transfer_scorecard(classified: DataFrame, threshold: Decimal = DEFAUL
     )
     share = (F.col("sa_days") + F.col("below_75_days")).cast("double") / F.col("transfer_days").cast("double")
     return counts.withColumn("unjustified_share", share)
+
+
+def transfer_class_transitions(classified: DataFrame) -> DataFrame:
+    """Per account, how often a day with top-ups of one class is followed by one of another.
+
+    Consecutive classified days of an account, in booking order, form a pair
+    ``(from_code, to_code)``; NULL (unclassified) is a code of its own. Columns
+    ``account_id, from_code, to_code, transitions``. The window holds one row
+    per transfer day of one account, so it is bounded by the calendar.
+    """
+    w = Window.partitionBy("account_id").orderBy("op_date")
+    pairs = classified.select(
+        "account_id",
+        F.lag("category_code").over(w).alias("from_code"),
+        F.col("category_code").alias("to_code"),
+        F.row_number().over(w).alias("_n"),
+    )
+    return (
+        pairs.filter(F.col("_n") > 1)
+        .groupBy("account_id", "from_code", "to_code")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )

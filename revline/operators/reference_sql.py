@@ -360,3 +360,11 @@ g AS (
 SELECT *, CASE WHEN drawn = 0 THEN 0.0 WHEN limits = 0 THEN 'inf'::DOUBLE
                ELSE CAST(drawn AS DOUBLE) / CAST(limits AS DOUBLE) END AS utilization
 FROM g"""
+
+TRANSFER_CLASS_TRANSITIONS_SQL = f"""WITH {CLASSIFY_CTES},
+pairs AS (
+    SELECT account_id, lag(category_code) OVER d AS from_code, category_code AS to_code, row_number() OVER d AS n
+    FROM classified WINDOW d AS (PARTITION BY account_id ORDER BY op_date)
+)
+SELECT account_id, from_code, to_code, count(*) AS transitions FROM pairs WHERE n > 1
+GROUP BY account_id, from_code, to_code"""

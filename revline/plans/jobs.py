@@ -202,6 +202,11 @@ def classified_transfers_by_month(spark: SparkSession, data_dir: str) -> DataFra
     return classify.classified_transfers_by_month(load_inputs(spark, data_dir).classified)
 
 
+def transfer_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which class follows which from one top-up day to the next, per account."""
+    return classify.transfer_class_transitions(load_inputs(spark, data_dir).classified)
+
+
 def dealer_transfer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.dealer_transfer_scorecard(load_inputs(spark, data_dir).classified)
 
