@@ -112,20 +112,24 @@ def over_limit_episodes(closing: DataFrame, end: dt.date = CALENDAR_END) -> Data
     )
 
 
-def calendar_daily_balance(closing: DataFrame, end: dt.date = CALENDAR_END) -> DataFrame:
+def calendar_daily_balance(
+    closing: DataFrame, end: dt.date = CALENDAR_END, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every calendar day from each account's first active day through ``end``,
     carrying the latest closing balance, limit and utilisation forward.
 
     Each closing row is exploded over the days until the account's next active
     day (or ``end``): no join and no calendar table, and the output is
-    produced where the closing rows already are.
+    produced where the closing rows already are. ``carry`` names further
+    columns of ``closing`` to pass through, so that attributes can be joined to
+    the closing rows before they are multiplied into days.
     """
     last = F.lit(end)
     rows = closing.filter(F.col("op_date") <= last)
     w = Window.partitionBy("account_id").orderBy("op_date")
     until = F.coalesce(F.date_sub(F.lead("op_date").over(w), 1), last)
     spans = rows.select(
-        "account_id", "op_date", "balance", "credit_limit", "utilization", until.alias("_until")
+        "account_id", "op_date", "balance", "credit_limit", "utilization", *carry, until.alias("_until")
     )
     days = spans.select(
         "account_id",
@@ -133,10 +137,17 @@ def calendar_daily_balance(closing: DataFrame, end: dt.date = CALENDAR_END) -> D
         "balance",
         "credit_limit",
         "utilization",
+        *carry,
         "op_date",
     )
     return days.select(
-        "account_id", "day", "balance", "credit_limit", "utilization", (F.col("day") == F.col("op_date")).alias("active")
+        "account_id",
+        "day",
+        "balance",
+        "credit_limit",
+        "utilization",
+        (F.col("day") == F.col("op_date")).alias("active"),
+        *carry,
     )
 
 
@@ -176,22 +187,23 @@ def daily_portfolio_exposure(
     )
 
 
-def dealer_group_daily_exposure(calendar: DataFrame, accounts: DataFrame) -> DataFrame:
+def dealer_group_daily_exposure(closing: DataFrame, accounts: DataFrame, end: dt.date = CALENDAR_END) -> DataFrame:
     """Exposure of each dealer group (``dealer_code``, which may own several lines) per calendar day.
 
     Over the calendar-day balances of the group's accounts: accounts, drawn
     (sum of ``-balance`` where negative), in credit, limits (NULL ignored),
     unknown balances, and the group's utilisation ``drawn / limits`` (0 when
     nothing is drawn, infinity for drawn money against zero limits). Accounts
-    without a credit line have no dealer and are left out. The calendar has at
-    most one row per account and day, and the aggregate combines map-side, so
-    a large group never gathers its rows in one task.
+    without a credit line have no dealer and are left out. The dealer code is
+    joined to the closing rows (active days) before they are spread over
+    calendar days, so the join never sees the much larger day rows; the
+    aggregate combines map-side, so a large group never gathers in one task.
     """
     dealers = accounts.select("account_id", "dealer_code")
+    calendar = calendar_daily_balance(closing.join(dealers, "account_id"), end, carry=("dealer_code",))
     zero = F.lit(0).cast(MONEY)
     totals = (
-        calendar.join(dealers, "account_id")
-        .groupBy("dealer_code", "day")
+        calendar.groupBy("dealer_code", "day")
         .agg(
             F.count(F.lit(1)).alias("accounts"),
             F.sum(F.when(F.col("balance") < 0, -F.col("balance"))).alias("drawn"),

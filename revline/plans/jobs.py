@@ -127,7 +127,7 @@ def daily_portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_group_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawn amount, credit balances and limits of every dealer group on every calendar day."""
     i = load_inputs(spark, data_dir)
-    return daily.dealer_group_daily_exposure(daily.calendar_daily_balance(i.closing, CALENDAR_END), i.accounts)
+    return daily.dealer_group_daily_exposure(i.closing, i.accounts, CALENDAR_END)
 
 
 def average_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,18 +130,21 @@ def test_over_limit_episodes_follow_carried_balances(spark):
 
 
 def test_dealer_group_exposure_adds_the_group_lines(spark):
-    # calendar rows and credit lines made up for the test: lines 1 and 2 share dealer DLR1
-    cal = spark.createDataFrame(
+    # closing rows and credit lines made up for the test: lines 1 and 2 share dealer DLR1
+    closing = spark.createDataFrame(
         [
-            (1, D(2025, 1, 2), Decimal("-300.00"), Decimal("1000.00")),
-            (2, D(2025, 1, 2), Decimal("50.00"), Decimal("500.00")),
-            (3, D(2025, 1, 2), None, Decimal("0.00")),
-            (3, D(2025, 1, 3), Decimal("-10.00"), Decimal("0.00")),
+            (1, D(2025, 1, 2), Decimal("-300.00"), Decimal("1000.00"), 0.3),
+            (2, D(2025, 1, 2), Decimal("50.00"), Decimal("500.00"), 0.0),
+            (3, D(2025, 1, 2), None, Decimal("0.00"), None),
+            (3, D(2025, 1, 3), Decimal("-10.00"), Decimal("0.00"), float("inf")),
+            (4, D(2025, 1, 2), Decimal("-5.00"), None, None),  # no credit line: no dealer
         ],
-        "account_id long, day date, balance decimal(18,2), credit_limit decimal(18,2)",
+        "account_id long, op_date date, balance decimal(18,2), credit_limit decimal(18,2), utilization double",
     )
     acc = spark.createDataFrame([(1, "DLR1"), (2, "DLR1"), (3, "DLR3")], "account_id long, dealer_code string")
-    got = {(r.dealer_code, r.day): r for r in daily.dealer_group_daily_exposure(cal, acc).collect()}
+    out = daily.dealer_group_daily_exposure(closing, acc, D(2025, 1, 3)).collect()
+    got = {(r.dealer_code, r.day): r for r in out}
+    assert len(out) == 4 and got[("DLR1", D(2025, 1, 3))].accounts == 2
     g = got[("DLR1", D(2025, 1, 2))]
     assert (g.accounts, g.drawn, g.in_credit, g.limits, g.unknown_balances) == (
         2, Decimal("300.00"), Decimal("50.00"), Decimal("1500.00"), 0)
