@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from revline.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own and read back.
+
+    What follows reads the table, so neither another use nor a lost executor
+    computes ``df`` again.
+    """
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
