@@ -31,6 +31,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 OTHER_SPACE = re.compile(r"[^\S \n]")
 UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 KEPT_UNITS = 600_000
+#: Texts whose new units are learned together.
+PART_TEXTS = 500
 NEVER = 2**62
 
 
@@ -179,6 +181,12 @@ class ByteBpe:
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; strings of special tokens become those tokens."""
+        out: list[np.ndarray] = []
+        for at in range(0, len(texts), PART_TEXTS):
+            out += self._encode_part(texts[at : at + PART_TEXTS])
+        return out
+
+    def _encode_part(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KEPT_UNITS:
             self.known = self._special_units()
         rows = []
