@@ -31,12 +31,17 @@ CLASSIFIED_COLUMNS = POSITION_COLUMNS + ["prev_balance", "category", "category_c
 FLOW_NAMES = [name for name, _ in FLOW_COLUMNS]
 
 
-def daily_totals(ledger: DataFrame, description: str | None = None) -> DataFrame:
+def booked(rows: DataFrame) -> DataFrame:
+    """Movements as they are; of a ledger, the rows that are not opening rows."""
+    return rows.filter(~F.col("is_opening")) if "is_opening" in rows.columns else rows
+
+
+def daily_totals(movements: DataFrame, description: str | None = None) -> DataFrame:
     """Signed total per account, booking day and exact type (NULL day or type is a group).
 
     ``description`` keeps a single type. NULL when an amount of the group is NULL.
     """
-    moves = ledger.filter(~F.col("is_opening"))
+    moves = booked(movements)
     if description is not None:
         moves = moves.filter(F.col("description") == F.lit(description))
     return moves.groupBy("account_id", "op_date", "description").agg(strict_sum(F.col("amount")).alias("total"))
@@ -158,13 +163,13 @@ def classify_transfers(ledger: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD
     return rows.filter(F.col("description").isNotNull()).select(*CLASSIFIED_COLUMNS)
 
 
-def daily_flows(ledger: DataFrame) -> DataFrame:
+def daily_flows(movements: DataFrame) -> DataFrame:
     """Daily invoices paid, advances, loan payoffs and disbursements per account.
 
     NULL, not 0, for a type absent that day; days with none of the four are absent.
     A NULL booking date forms one group per account.
     """
-    moves = ledger.filter(~F.col("is_opening") & F.col("description").isin(*[lit for _, lit in FLOW_COLUMNS]))
+    moves = booked(movements).filter(F.col("description").isin(*[lit for _, lit in FLOW_COLUMNS]))
     return moves.groupBy("account_id", "op_date").agg(
         *[_strict_type_sum(literal).alias(name) for name, literal in FLOW_COLUMNS]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revline.config import KNOWN_TYPES, MONEY, SCAN_SHIFT
 from revline.functions.dates import month_start
 from revline.functions.money import cents, strict_sum
-from revline.operators.movements import RAW_FIELDS, chosen_copies, parse_copies
+from revline.operators.movements import RAW_FIELDS, chosen_copies, normalize_movements, parse_copies
 from revline.operators.scan import prefix_scan
 
 
@@ -90,12 +90,6 @@ def unparseable_dates_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def null_amount_quarantine(lines: DataFrame) -> DataFrame:
-    """Chosen copies whose amount is missing."""
-    typed = parse_copies(chosen_copies(lines))
-    return typed.filter(F.col("amount").isNull()).select("account_id", "seq", "file_name", "loaded_at", "importo")
-
-
 def unknown_movement_types(movements: DataFrame) -> DataFrame:
     """Type texts outside the recognised vocabulary (exact match; NULL is one group)."""
     known = F.col("description").isin(*KNOWN_TYPES)
@@ -115,23 +109,19 @@ def non_euro_movements(lines: DataFrame) -> DataFrame:
     )
 
 
-def orphan_accounts(lines: DataFrame, movements: DataFrame, accounts: DataFrame) -> DataFrame:
+def orphan_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with statement lines but no credit line: their balances cannot be computed.
 
-    Both inputs are reduced to one row per account before the anti-join.
+    Only lines of such accounts are de-duplicated.
     """
-    raw = lines.groupBy("account_id").agg(F.count(F.lit(1)).alias("lines"))
-    typed = movements.groupBy("account_id").agg(
+    orphans = lines.join(accounts.select("account_id"), "account_id", "left_anti").select(lines.columns)
+    raw = orphans.groupBy("account_id").agg(F.count(F.lit(1)).alias("lines"))
+    typed = normalize_movements(orphans).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("movements"),
         F.min("op_date").alias("first_op_date"),
         F.max("op_date").alias("last_op_date"),
     )
-    known = accounts.select("account_id")
-    return (
-        raw.join(typed, "account_id")
-        .join(known, "account_id", "left_anti")
-        .select("account_id", "lines", "movements", "first_op_date", "last_op_date")
-    )
+    return raw.join(typed, "account_id").select("account_id", "lines", "movements", "first_op_date", "last_op_date")
 
 
 def idle_credit_lines(accounts: DataFrame, lines: DataFrame) -> DataFrame:

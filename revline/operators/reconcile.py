@@ -26,10 +26,10 @@ def filter_value_period(df: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return df.filter(F.col("value_date").between(F.lit(start), F.lit(end)))
 
 
-def period_totals(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def period_totals(movements: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Signed total per account and exact movement type over a value-date period."""
     return (
-        filter_value_period(ledger, start, end)
+        filter_value_period(movements, start, end)
         .groupBy("account_id", "description")
         .agg(strict_sum(F.col("amount")).alias("total"))
     )
@@ -79,7 +79,7 @@ def _reconcile_grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
     return grouped.select(*keys, *_verdict_columns())
 
 
-def reconcile_payments(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def reconcile_payments(movements: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per account: invoices paid vs transfers received in the period.
 
     ``difference = invoices_paid + transfer_total`` (invoices are negative).
@@ -87,13 +87,13 @@ def reconcile_payments(ledger: DataFrame, start: dt.date, end: dt.date) -> DataF
     invoices by ``excess = |difference|`` (an exact match is an excess of 0).
     An absent type counts as 0; accounts with neither type get no row.
     """
-    rows = filter_value_period(ledger, start, end)
+    rows = filter_value_period(movements, start, end)
     return _reconcile_grouped(rows, ["account_id"])
 
 
-def monthly_reconciliation(ledger: DataFrame) -> DataFrame:
+def monthly_reconciliation(movements: DataFrame) -> DataFrame:
     """``reconcile_payments`` for every account and calendar month of value dates."""
-    rows = ledger.filter(F.col("value_date").isNotNull()).withColumn("month", month_start(F.col("value_date")))
+    rows = movements.filter(F.col("value_date").isNotNull()).withColumn("month", month_start(F.col("value_date")))
     return _reconcile_grouped(rows, ["account_id", "month"])
 
 
@@ -140,7 +140,7 @@ def rejected_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.col("period_end").isNull() | (F.col("period_start") > F.col("period_end")))
 
 
-def payment_reconciliation_report(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
+def payment_reconciliation_report(movements: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reconcile every valid review request over its own account and value-date period.
 
     Movements are first reduced to one row per account and value date
@@ -151,7 +151,7 @@ def payment_reconciliation_report(ledger: DataFrame, reviews: DataFrame) -> Data
     large account with many reviews costs reviews x days, not reviews x movements.
     """
     daily = (
-        ledger.filter(F.col("value_date").isNotNull() & F.col("description").isin(INVOICES, TRANSFER))
+        movements.filter(F.col("value_date").isNotNull() & F.col("description").isin(INVOICES, TRANSFER))
         .groupBy("account_id", "value_date")
         .agg(*_side_aggregates(F.col("amount"), F.col("description")))
     )

@@ -20,21 +20,13 @@ class Inputs:
     """Lazily derived frames over one folder of statement tables.
 
     Each property is built once per instance, so a job combining several
-    analyses shares their plans. With ``materialize`` the
-    de-duplicated movements and the ledger are checkpointed to the shared
-    checkpoint folder when first used: every later branch reads them back
-    instead of re-running the parse, de-duplication and prefix scan, and a
-    lost executor never recomputes them from the raw lines.
+    analyses shares their plans.
     """
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
-
     spark: SparkSession
     data_dir: str
     fmt: str = "parquet"
     shift: int = SCAN_SHIFT
-    materialize: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, self.fmt)
@@ -57,11 +49,11 @@ class Inputs:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return self._cut(normalize_movements(self.lines))
+        return normalize_movements(self.lines)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._cut(build_ledger(self.movements, self.accounts, self.shift))
+        return build_ledger(self.movements, self.accounts, self.shift)
 
     @cached_property
     def closing(self) -> DataFrame:
@@ -72,8 +64,6 @@ class Inputs:
         return classify_transfers(self.ledger)
 
 
-def load_inputs(
-    spark: SparkSession, data_dir: str, fmt: str = "parquet", shift: int = SCAN_SHIFT, materialize: bool = False
-) -> Inputs:
+def load_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet", shift: int = SCAN_SHIFT) -> Inputs:
     """Open the statement tables found in ``data_dir``."""
-    return Inputs(spark, data_dir, fmt, shift, materialize)
+    return Inputs(spark, data_dir, fmt, shift)

@@ -53,7 +53,8 @@ def utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_inputs(spark, data_dir).ledger
+    """Write the ledger as a table below the shared folder and return the stored rows."""
+    return reports.store_ledger(load_inputs(spark, data_dir), run_dir(spark, "ledger"))
 
 
 def filter_value_period(spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = QUARTER) -> DataFrame:
@@ -61,36 +62,37 @@ def filter_value_period(spark: SparkSession, data_dir: str, period: tuple[dt.dat
 
 
 def period_totals(spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = QUARTER) -> DataFrame:
-    return reconcile.period_totals(load_inputs(spark, data_dir).ledger, *period)
+    return reconcile.period_totals(load_inputs(spark, data_dir).movements, *period)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = QUARTER) -> DataFrame:
-    return reconcile.reconcile_payments(load_inputs(spark, data_dir).ledger, *period)
+    return reconcile.reconcile_payments(load_inputs(spark, data_dir).movements, *period)
 
 
 def reconciliation_commentary(
     spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = QUARTER
 ) -> DataFrame:
-    reconciled = reconcile.reconcile_payments(load_inputs(spark, data_dir).ledger, *period)
+    reconciled = reconcile.reconcile_payments(load_inputs(spark, data_dir).movements, *period)
     return reconcile.reconciliation_commentary(reconciled, *period)
 
 
 def payment_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile every review; the report and the rejected reviews are stored as tables."""
     i = load_inputs(spark, data_dir)
-    return reconcile.payment_reconciliation_report(i.ledger, i.reviews)
+    return reports.payment_reconciliation(i, run_dir(spark, "payment_reconciliation"))
 
 
 def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.monthly_reconciliation(load_inputs(spark, data_dir).ledger)
+    return reconcile.monthly_reconciliation(load_inputs(spark, data_dir).movements)
 
 
 def reconciliation_summary_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
-    return reconcile.reconciliation_summary_by_area(reconcile.monthly_reconciliation(i.ledger), i.accounts)
+    return reconcile.reconciliation_summary_by_area(reconcile.monthly_reconciliation(i.movements), i.accounts)
 
 
 def excess_transfer_top_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    reconciled = reconcile.reconcile_payments(load_inputs(spark, data_dir).ledger, *WHOLE_SPAN)
+    reconciled = reconcile.reconcile_payments(load_inputs(spark, data_dir).movements, *WHOLE_SPAN)
     return reconcile.excess_transfer_top_accounts(reconciled, k)
 
 
@@ -145,7 +147,7 @@ def limit_change_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.lookback_date(load_inputs(spark, data_dir).ledger)
+    return audit.lookback_date(load_inputs(spark, data_dir).movements)
 
 
 def transfers_on_positive_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +156,14 @@ def transfers_on_positive_balance(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def audit_class_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = load_inputs(spark, data_dir)
-    audited = audit.transfers_on_positive_balance(i.ledger, i.closing)
-    return audit.audit_class_disagreement(audited, i.classified)
+    """Both judgements are derived from one stored ledger."""
+    ledger = reports.store_ledger(load_inputs(spark, data_dir), run_dir(spark, "ledger"))
+    audited = audit.transfers_on_positive_balance(ledger, daily.daily_closing(ledger))
+    return audit.audit_class_disagreement(audited, classify.classify_transfers(ledger))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.daily_totals(load_inputs(spark, data_dir).ledger)
+    return classify.daily_totals(load_inputs(spark, data_dir).movements)
 
 
 def daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +175,7 @@ def previous_closing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.daily_flows(load_inputs(spark, data_dir).ledger)
+    return classify.daily_flows(load_inputs(spark, data_dir).movements)
 
 
 def classify_transfers(spark: SparkSession, data_dir: str, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
@@ -234,7 +237,7 @@ def non_euro_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
-    return quality.orphan_accounts(i.lines, i.movements, i.accounts)
+    return quality.orphan_accounts(i.lines, i.accounts)
 
 
 def idle_credit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,13 +316,22 @@ def export_account_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_account_reports(load_inputs(spark, data_dir), run_dir(spark, "account_reports"))
 
 
-def ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_statement_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load statement files into the movements table at ``root``; without one, into a new folder.
+
+    A run that was stopped goes on where it left off if it is given the same ``root``.
+    """
     i = load_inputs(spark, data_dir)
     return ingest.ingest_statement_files(
-        spark, i.lines, i.files, run_dir(spark, "ingest"), cutoffs=[dt.datetime(2025, 1, 1)]
+        spark, i.lines, i.files, root or run_dir(spark, "ingest"), cutoffs=[dt.datetime(2025, 1, 1)]
     )
 
 
-def incremental_ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ledger_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the movements and the ledger stored at ``root`` up to date; without one, build them in a new folder.
+
+    Run again on the same ``root`` after more lines were loaded, after credit lines
+    changed, or to go on after a stop.
+    """
     i = load_inputs(spark, data_dir)
-    return ingest.incremental_ledger_update(spark, i.lines, i.accounts, run_dir(spark, "incremental"))
+    return ingest.incremental_ledger_update(spark, i.lines, i.accounts, root or run_dir(spark, "incremental"))

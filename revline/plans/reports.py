@@ -8,11 +8,10 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revline.operators import audit, classify, daily
+from revline.operators import audit, classify, daily, reconcile
 from revline.plans.inputs import Inputs
 from revline.schema import CLOSING_COLUMNS, LEDGER_COLUMNS
-from revline.sources.reports import read_reports, report_files, write_reports
-
+from revline.sources.reports import write_reports
 
 
 def newest_first(with_seq: bool = False) -> list:
@@ -28,49 +27,56 @@ def store_ledger(inputs: Inputs, path: str) -> DataFrame:
     are parsed, de-duplicated and scanned once, and lineage is cut at a table
     in the shared folder, so a lost executor never recomputes the ledger.
     """
-    ledger = inputs.ledger.repartition("account_id", "seq")
-    ledger.write.mode("overwrite").parquet(path)
+    inputs.ledger.write.mode("overwrite").parquet(path)
     return inputs.spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 
+def stored_rows(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as one compact table and read back: what a report returns and is exported from."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def payment_reconciliation(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Store the reconciliation of every valid review and the list of rejected ones; return the first."""
+    stored_rows(reconcile.rejected_reviews(inputs.reviews), os.path.join(out_dir, "rejected_reviews"))
+    report = reconcile.payment_reconciliation_report(inputs.movements, inputs.reviews)
+    return stored_rows(report, os.path.join(out_dir, "report"))
+
+
 def daily_utilization_report(inputs: Inputs, out_dir: str, chart: tuple[dt.date, dt.date]) -> DataFrame:
     """Export each account's end-of-day history (newest first) and the balance chart data."""
     ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
-    closing = daily.daily_closing(ledger)
-    path = os.path.join(out_dir, "daily_closing")
-    write_reports(closing, path, newest_first())
+    closing = stored_rows(daily.daily_closing(ledger), os.path.join(out_dir, "closing_rows"))
+    write_reports(closing, os.path.join(out_dir, "daily_closing"), newest_first())
     daily.balance_series(closing, *chart).write.mode("overwrite").parquet(os.path.join(out_dir, "balance_series"))
-    return read_reports(inputs.spark, path, CLOSING_COLUMNS)
+    return closing.select(*CLOSING_COLUMNS)
 
 
 def positive_balance_transfer_audit(inputs: Inputs, out_dir: str) -> DataFrame:
     """Export, per account, the transfers made while the look-back day closed in credit."""
     ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
     audited = audit.transfers_on_positive_balance(ledger, daily.daily_closing(ledger))
-    path = os.path.join(out_dir, "positive_balance_audit")
-    write_reports(audited, path, newest_first(True))
-    return read_reports(inputs.spark, path, audited.columns)
+    audited = stored_rows(audited, os.path.join(out_dir, "audit_rows"))
+    write_reports(audited, os.path.join(out_dir, "positive_balance_audit"), newest_first(True))
+    return audited
 
 
 def transfer_classification_report(inputs: Inputs, out_dir: str) -> DataFrame:
     """Export each account's classified transfer days (newest first) and its class counts."""
     ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
-    classified = classify.classify_transfers(ledger)
-    path = os.path.join(out_dir, "transfer_classification")
-    write_reports(classified, path, newest_first())
-    counts = classify.category_counts(inputs.spark.read.parquet(path).withColumn(
-        "account_id", F.col("account_id").cast("bigint")))
-    write_reports(counts, os.path.join(out_dir, "category_counts"), [F.col("category_code")])
-    return read_reports(inputs.spark, path, classified.columns)
+    classified = stored_rows(classify.classify_transfers(ledger), os.path.join(out_dir, "classified_rows"))
+    write_reports(classified, os.path.join(out_dir, "transfer_classification"), newest_first())
+    write_reports(classify.category_counts(classified), os.path.join(out_dir, "category_counts"), [F.col("category_code")])
+    return classified
 
 
 def transfer_classification_with_flows_report(inputs: Inputs, out_dir: str) -> DataFrame:
     """Export each account's classified days with daily flows, newest first, undated row last."""
     ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
-    widened = classify.classification_with_flows(ledger)
-    path = os.path.join(out_dir, "transfer_classification_with_flows")
-    write_reports(widened, path, newest_first())
-    return read_reports(inputs.spark, path, widened.columns)
+    widened = stored_rows(classify.classification_with_flows(ledger), os.path.join(out_dir, "widened_rows"))
+    write_reports(widened, os.path.join(out_dir, "transfer_classification_with_flows"), newest_first())
+    return widened
 
 
 def export_account_reports(inputs: Inputs, out_dir: str) -> DataFrame:
@@ -87,9 +93,9 @@ def export_account_reports(inputs: Inputs, out_dir: str) -> DataFrame:
     }
     listed = []
     for name, (df, order) in reports.items():
-        path = os.path.join(out_dir, name)
-        write_reports(df, path, order)
-        listed.append(report_files(inputs.spark, path, name))
+        rows = stored_rows(df, os.path.join(out_dir, f"{name}_rows"))
+        write_reports(rows, os.path.join(out_dir, name), order)
+        listed.append(rows.groupBy("account_id").agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "account_id", "rows"))
     out = listed[0]
     for more in listed[1:]:
         out = out.unionByName(more)

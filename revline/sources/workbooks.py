@@ -129,13 +129,20 @@ def _date_text(value) -> str | None:
     return str(value)
 
 
+#: An amount typed as text with a decimal comma, such as -1.234,56.
+_ITALIAN_AMOUNT = re.compile(r"[+-]?(\d+|\d{1,3}(\.\d{3})+),\d+")
+
+
 def _amount(value) -> float | None:
     if value is None or isinstance(value, bool):
         return None
     if isinstance(value, float):
         return value
+    text = str(value).strip()
+    if _ITALIAN_AMOUNT.fullmatch(text):
+        text = text.replace(".", "").replace(",", ".")
     try:
-        return float(str(value).strip())
+        return float(text)
     except ValueError:
         return None
 

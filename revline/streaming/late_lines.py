@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revline.functions.dates import parse_day_month_year
+from revline.plans.store import read_if_written
 
 LATE_DAYS = 7
 LATE_COLUMNS = ["account_id", "seq", "file_name", "loaded_at", "op_date", "watermark_date"]
@@ -118,10 +118,7 @@ class LateLineSink:
         self.days = days
 
     def _states(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.root, "state"))
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, os.path.join(self.root, "state"))
 
     def state_before(self, batch_id: int) -> tuple | None:
         states = self._states()

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+from revline.sources import workbooks
 from revline.sources.workbooks import account_from_name, read_statement_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -65,3 +66,8 @@ def test_decode_hand_made_workbook(spark):
     assert (older.data_operazione, older.data_valuta, older.importo, older.divisa) == (" 5-1-2024 ", None, -10.0, None)
     assert (last.data_operazione, last.data_valuta, last.descrizione, last.importo) == (None, "junk", None, None)
     assert isinstance(newest.loaded_at, dt.datetime)
+
+
+def test_amounts_typed_as_text():
+    texts = ["-1.234,56", "1234,5", "+12.345.678,90", "-12.5", " 7 ", "1.23,4", "n/a", None]
+    assert [workbooks._amount(t) for t in texts] == [-1234.56, 1234.5, 12345678.9, -12.5, 7.0, None, None, None]
