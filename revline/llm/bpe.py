@@ -30,7 +30,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: before it, can be split into words on its own; such units repeat and are kept whole.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-KEPT_UNITS = 600_000
+KEPT_UNITS = 300_000
 #: Texts whose new units are learned together.
 PART_TEXTS = 500
 NEVER = 2**62
