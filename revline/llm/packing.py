@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revline.llm.storage import stored
+
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces packed together. Groups this large waste next to nothing at their edges.
 GROUP_PIECES = 20_000
@@ -72,8 +74,8 @@ def pack_documents(docs: DataFrame, length: Column, key: str = "doc_id", lengths
         key, F.col("piece").cast("bigint").alias("piece"), (F.col("_at") * most).alias("doc_start"),
         F.least(F.lit(most), F.col("_length") - F.col("_at") * most).cast("bigint").alias("n_tokens"),
     )
-    n = pieces.count()
-    groups = max(1, round(n / GROUP_PIECES))
+    pieces = stored(pieces, "pieces")
+    groups = max(1, round(pieces.count() / GROUP_PIECES))
     spread = F.pmod(F.xxhash64(key, "piece"), F.lit(groups))
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
