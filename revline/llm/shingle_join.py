@@ -64,7 +64,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     distinct shingles; ``component_id`` is the smallest ``doc_id`` that links
     reach. Documents with equal sets are joined first and compared once. 32
     bands of 5 MinHash values bring together all but one in 10^12 pairs at 90
-    percent, and all but two in 10^6 at 80.
+    percent, and all but three in 10^6 at 80.
 
     A document without words is linked with nothing. Rows with the same
     ``doc_id`` count as one document. A NULL ``doc_id`` stays on its own and has a
