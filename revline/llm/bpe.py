@@ -33,6 +33,8 @@ UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 KEPT_UNITS = 300_000
 #: Texts whose new units are learned together.
 PART_TEXTS = 500
+#: Words of at most so many bytes are merged together.
+SHORT_WORD = 64
 NEVER = 2**62
 
 
@@ -72,6 +74,7 @@ class ByteBpe:
             self.merges[x, y] = (rank, z)
             if self.made[z] < 0:
                 self.left[z], self.right[z], self.made[z] = x, y, rank
+        self.made_by = np.array([z for _, z in self.merges.values()])
         keys = np.array([x * size + y for x, y in self.merges], dtype=np.int64)
         order = np.argsort(keys)
         self.pair_keys = keys[order]
@@ -81,9 +84,8 @@ class ByteBpe:
         built = merged[self.first_seam_merge(self.left[merged], self.right[merged]) == self.made[merged]]
         single = [i for i, b in enumerate(self.bytes_of) if len(b) == 1 and i not in self.special.values()]
         self.id_of = {self.bytes_of[i]: i for i in [*single, *built.tolist()]}
-        self.longest: dict[int, int] = {}
-        for token in self.id_of:
-            self.longest[token[0]] = max(len(token), self.longest.get(token[0], 0))
+        self.id_of_byte = np.array([self.id_of[bytes([b])] for b in range(256)])
+        self._build_trie()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known = self._special_units()
 
@@ -99,30 +101,57 @@ class ByteBpe:
         while (x >= 0).any():
             y, y_gone = b, np.full(len(b), NEVER)
             while (y >= 0).any():
-                key = x * len(self.bytes_of) + y
-                at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-                rank = np.where((self.pair_keys[at] == key) & (x >= 0) & (y >= 0), self.pair_ranks[at], NEVER)
+                rank = np.where((x >= 0) & (y >= 0), self.rank_of(x * len(self.bytes_of) + y), NEVER)
                 first = np.where((rank < x_gone) & (rank <= y_gone), np.minimum(first, rank), first)
                 y, y_gone = np.where(y >= 0, self.left[y], -1), self.made[y]
             x, x_gone = np.where(x >= 0, self.right[x], -1), self.made[x]
         return first
 
-    def propose(self, word: bytes) -> list[int]:
-        """Longest-match cut of ``word``."""
-        ids, at, end = [], 0, len(word)
-        while at < end:
-            stop = min(end, at + self.longest[word[at]])
-            while (i := self.id_of.get(word[at:stop])) is None:
-                stop -= 1
-            ids.append(i)
-            at = stop
-        return ids
+    def _build_trie(self) -> None:
+        """A table of the tokens' beginnings: ``step[node, byte]`` is the next node or -1, ``token_at[node]`` its token or -1.
+
+        Nodes that nothing continues come last and share one empty row.
+        """
+        inner = dict.fromkeys(token[:k] for token in self.id_of for k in range(len(token)))
+        node_of = {start: i for i, start in enumerate(dict.fromkeys(chain(sorted(inner, key=len), self.id_of)))}
+        self.step = np.full((len(inner) + 1, 256), -1, np.int32)
+        self.token_at = np.full(len(node_of), -1)
+        for start, node in node_of.items():
+            if start:
+                self.step[node_of[start[:-1]], start[-1]] = node
+                self.token_at[node] = self.id_of.get(start, -1)
+
+    def propose(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Longest-match cuts of the words ``text[start:end]``: token ids, and the word of each."""
+        word, at = np.arange(len(starts)), starts
+        words, tokens = [], []
+        while len(word):
+            token, after = self._longest_tokens(text, at, ends[word])
+            words.append(word)
+            tokens.append(token)
+            more = after < ends[word]
+            word, at = word[more], after[more]
+        word_of = np.concatenate(words)
+        order = np.argsort(word_of, kind="stable")
+        return np.concatenate(tokens)[order], word_of[order]
+
+    def _longest_tokens(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each start, and where it ends; every byte is a token."""
+        token, after = np.full(len(starts), -1), starts.copy()
+        walking, at, node = np.arange(len(starts)), starts, np.zeros(len(starts), np.int32)
+        while len(walking):
+            node = self.step[np.minimum(node, len(self.step) - 1), text[at]]
+            at = at + 1
+            found = self.token_at[node]
+            hit = (node >= 0) & (found >= 0)
+            token[walking[hit]], after[walking[hit]] = found[hit], at[hit]
+            on = (node >= 0) & (at < ends[walking])
+            walking, at, node = walking[on], at[on], node[on]
+        return token, after
 
     def merge(self, word: bytes) -> list[int]:
         """Exact merging: lowest rank first, leftmost first among equals."""
         ids = [self.id_of[word[i : i + 1]] for i in range(len(word))]
-        if len(ids) <= 40:
-            return self._merge_short(ids)
         before, after = [*range(-1, len(ids) - 1)], [*range(1, len(ids) + 1)]
         merges = self.merges
         waiting = [(*m, i) for i, pair in enumerate(zip(ids, ids[1:])) if (m := merges.get(pair))]
@@ -142,42 +171,81 @@ class ByteBpe:
                 heapq.heappush(waiting, (*m, before[i]))
         return [i for i in ids if i >= 0]
 
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        """The same by scanning all pairs, which is faster for ordinary words."""
-        merges, none = self.merges, (NEVER, -1)
-        found = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) is not none:
-            i = found.index(best)
-            ids[i : i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = merges.get((ids[i - 1], ids[i]), none)
-            if i < len(found):
-                found[i] = merges.get((ids[i], ids[i + 1]), none)
-        return ids
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Speculate, verify, and merge exactly where the check fails."""
+    def merge_together(self, ids: np.ndarray, word_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for many short words at once, given the tokens of their bytes: one merge a word in each round."""
+        done_ids, done_words = [], []
+        ids, rank = ids.copy(), self.pair_rank(ids, word_of)
+        while len(ids):
+            first = np.flatnonzero(np.r_[True, word_of[1:] != word_of[:-1]])
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(ids)]))
+            done = lowest == NEVER
+            if done.any():
+                done_ids.append(ids[done])
+                done_words.append(word_of[done])
+                ids, word_of, rank, lowest = ids[~done], word_of[~done], rank[~done], lowest[~done]
+                if not len(ids):
+                    break
+            at = np.flatnonzero(rank == lowest)
+            at = at[np.r_[True, word_of[at[1:]] != word_of[at[:-1]]]]
+            ids[at] = self.made_by[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            at = at - np.arange(len(at))
+            ids, word_of, rank = ids[keep], word_of[keep], rank[keep]
+            changed = np.unique(np.r_[at, at[at > 0] - 1])
+            rank[changed] = self.pair_rank(ids, word_of, changed)
+        words = np.concatenate(done_words)
+        order = np.argsort(words, kind="stable")
+        return np.concatenate(done_ids)[order], words[order]
+
+    def pair_rank(self, ids: np.ndarray, word_of: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Rank of the merge of each token (or those ``at``) with the next one of its word; ``NEVER`` if there is none."""
+        at = np.arange(len(ids)) if at is None else at
+        after = np.minimum(at + 1, len(ids) - 1)
+        rank = self.rank_of(ids[at] * len(self.bytes_of) + ids[after])
+        return np.where((after > at) & (word_of[at] == word_of[after]), rank, NEVER)
+
+    def rank_of(self, keys: np.ndarray) -> np.ndarray:
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], NEVER)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as 32-bit integers: speculate, verify, and merge exactly where the check fails."""
         raw = [w.encode() for w in words]
-        cuts = [self.propose(w) for w in raw]
-        ids = np.fromiter(chain.from_iterable(cuts), np.int64)
-        word_of = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts])
+        text = np.frombuffer(b"".join(raw), np.uint8)
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        ends = np.cumsum(sizes)
+        ids, word_of = self.propose(text, ends - sizes, ends)
         inner = np.flatnonzero(word_of[1:] == word_of[:-1])
         pairs, pair_of = np.unique(ids[inner] * len(self.bytes_of) + ids[inner + 1], return_inverse=True)
         meets = self.first_seam_merge(pairs // len(self.bytes_of), pairs % len(self.bytes_of)) < NEVER
-        for i in np.unique(word_of[inner[meets[pair_of]]]).tolist():
-            cuts[i] = self.merge(raw[i])
-        return cuts
+        failed = np.zeros(len(words), bool)
+        failed[word_of[inner[meets[pair_of]]]] = True
+        right = ~failed[word_of]
+        found = [(ids[right], word_of[right])]
+        short = np.repeat(failed & (sizes <= SHORT_WORD), sizes)
+        if short.any():
+            found.append(self.merge_together(self.id_of_byte[text[short]], np.repeat(np.arange(len(words)), sizes)[short]))
+        for i in np.flatnonzero(failed & (sizes > SHORT_WORD)).tolist():
+            merged = self.merge(raw[i])
+            found.append((np.array(merged), np.full(len(merged), i)))
+        ids, word_of = (np.concatenate(part) for part in zip(*found))
+        cut = ids[np.argsort(word_of, kind="stable")].astype(np.int32).tobytes()
+        stops = (np.cumsum(np.bincount(word_of, minlength=len(words))) * 4).tolist()
+        return [cut[a:b] for a, b in zip([0, *stops], stops)]
 
     def _special_units(self) -> dict[str, bytes]:
         return {token: array("i", [i]).tobytes() for token, i in self.special.items()}
 
     def learn(self, units: list[str]) -> None:
         """Encode ``units`` and keep their ids."""
-        words = [WORDS.findall(u) for u in units]
-        new = list(set(chain.from_iterable(words)))
-        ids_of = {word: array("i", ids).tobytes() for word, ids in zip(new, self.encode_words(new))}
-        self.known.update((unit, b"".join(map(ids_of.__getitem__, parts))) for unit, parts in zip(units, words))
+        # most units are letters after at most one space, which is one word
+        plain = {u for u in units if (u[1:] if u[0] == " " else u).isalpha()}
+        others = {u: WORDS.findall(u) for u in units if u not in plain}
+        new = list(plain.union(*others.values()))
+        ids_of = dict(zip(new, self.encode_words(new)))
+        self.known.update((u, ids_of[u]) for u in plain)
+        self.known.update((u, b"".join(map(ids_of.__getitem__, parts))) for u, parts in others.items())
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; strings of special tokens become those tokens."""
