@@ -30,9 +30,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: before it, can be split into words on its own; such units repeat and are kept whole.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-KEPT_UNITS = 300_000
+KEPT_UNITS = 150_000
 #: Texts whose new units are learned together.
-PART_TEXTS = 500
+PART_TEXTS = 200
 #: Words of at most so many bytes are merged together.
 SHORT_WORD = 64
 NEVER = 2**62
@@ -45,11 +45,13 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteBpe:
-    """Encoder and decoder for one vocabulary file in the format of the tokenizers library."""
+class ByteVocabulary:
+    """The tokens of one vocabulary file in the format of the tokenizers library: all that decoding takes."""
 
     def __init__(self, definition: bytes):
-        spec = json.loads(definition)
+        self._read(json.loads(definition))
+
+    def _read(self, spec: dict) -> None:
         model = spec["model"]
         if model["type"] != "BPE" or spec["pre_tokenizer"] != {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True
@@ -64,6 +66,17 @@ class ByteBpe:
                 self.bytes_of[i] = bytes(as_byte[c] for c in token)
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+class ByteBpe(ByteVocabulary):
+    """Encoder and decoder for one vocabulary file."""
+
+    def _read(self, spec: dict) -> None:
+        super()._read(spec)
+        model, vocab = spec["model"], spec["model"]["vocab"]
         size = len(self.bytes_of)
         self.left, self.right = np.full(size, -1), np.full(size, -1)
         self.made = np.full(size, -1)
@@ -108,18 +121,11 @@ class ByteBpe:
         return first
 
     def _build_trie(self) -> None:
-        """A table of the tokens' beginnings: ``step[node, byte]`` is the next node or -1, ``token_at[node]`` its token or -1.
-
-        Nodes that nothing continues come last and share one empty row.
-        """
-        inner = dict.fromkeys(token[:k] for token in self.id_of for k in range(len(token)))
-        node_of = {start: i for i, start in enumerate(dict.fromkeys(chain(sorted(inner, key=len), self.id_of)))}
-        self.step = np.full((len(inner) + 1, 256), -1, np.int32)
-        self.token_at = np.full(len(node_of), -1)
-        for start, node in node_of.items():
-            if start:
-                self.step[node_of[start[:-1]], start[-1]] = node
-                self.token_at[node] = self.id_of.get(start, -1)
+        """The tokens' beginnings as nodes: sorted keys ``node * 256 + byte``, the node each leads to, and nodes' tokens or -1."""
+        node_of = {start: i for i, start in enumerate(sorted({token[:k] for token in self.id_of for k in range(len(token) + 1)}))}
+        steps = np.array(sorted((node_of[start[:-1]] * 256 + start[-1], node) for start, node in node_of.items() if start))
+        self.step_keys, self.step_nodes = steps[:, 0].copy(), steps[:, 1].copy()
+        self.token_at = np.array([self.id_of.get(start, -1) for start in node_of])
 
     def propose(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Longest-match cuts of the words ``text[start:end]``: token ids, and the word of each."""
@@ -138,14 +144,16 @@ class ByteBpe:
     def _longest_tokens(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The longest token at each start, and where it ends; every byte is a token."""
         token, after = np.full(len(starts), -1), starts.copy()
-        walking, at, node = np.arange(len(starts)), starts, np.zeros(len(starts), np.int32)
+        walking, at, node = np.arange(len(starts)), starts, np.zeros(len(starts), np.int64)
         while len(walking):
-            node = self.step[np.minimum(node, len(self.step) - 1), text[at]]
-            at = at + 1
+            key = node * 256 + text[at]
+            step = np.minimum(np.searchsorted(self.step_keys, key), len(self.step_keys) - 1)
+            on = self.step_keys[step] == key
+            walking, at, node = walking[on], at[on] + 1, self.step_nodes[step[on]]
             found = self.token_at[node]
-            hit = (node >= 0) & (found >= 0)
+            hit = found >= 0
             token[walking[hit]], after[walking[hit]] = found[hit], at[hit]
-            on = (node >= 0) & (at < ends[walking])
+            on = at < ends[walking]
             walking, at, node = walking[on], at[on], node[on]
         return token, after
 
@@ -269,15 +277,17 @@ class ByteBpe:
             self.learn(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in rows]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _model(definition: bytes) -> ByteBpe:
     return ByteBpe(definition)
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(definition: bytes) -> ByteVocabulary:
+    return ByteVocabulary(definition)
+
+
 class BpeColumns:
     """Column functions over texts and token ids for the vocabulary file at ``path``.
 
@@ -296,9 +306,9 @@ class BpeColumns:
 
         @F.pandas_udf(StringType())
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model = _model(definition.value)
+            vocabulary = _vocabulary(definition.value)
             for rows in batches:
-                yield pd.Series(["" if ids is None else model.decode(ids) for ids in rows], index=rows.index, dtype=object)
+                yield pd.Series(["" if ids is None else vocabulary.decode(ids) for ids in rows], index=rows.index, dtype=object)
 
         @F.pandas_udf(LongType())
         def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
