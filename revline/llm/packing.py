@@ -67,14 +67,14 @@ def pack_documents(docs: DataFrame, length: Column, key: str = "doc_id", lengths
     nor many equal lengths gather in one task.
     """
     most = max(lengths)
-    sized = docs.select(F.col(key), length.cast("bigint").alias("_length")).filter("_length > 0")
+    # stored before the filter, which would otherwise compute the length a second time
+    sized = stored(docs.select(F.col(key), length.cast("bigint").alias("_length")), "lengths").filter("_length > 0")
     pieces = sized.select(
         key, "_length", F.posexplode(F.sequence(F.lit(0), ((F.col("_length") - 1) / most).cast("bigint"))).alias("piece", "_at")
     ).select(
         key, F.col("piece").cast("bigint").alias("piece"), (F.col("_at") * most).alias("doc_start"),
         F.least(F.lit(most), F.col("_length") - F.col("_at") * most).cast("bigint").alias("n_tokens"),
     )
-    pieces = stored(pieces, "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     spread = F.pmod(F.xxhash64(key, "piece"), F.lit(groups))
 
