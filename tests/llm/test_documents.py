@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,7 +86,8 @@ def test_seam_check_agrees_with_exact_merging(vocabulary):
     with open(vocabulary, "rb") as f:
         model = ByteBpe(f.read())
     words = [w.encode() for w in ("unbelievableness", "thhereation", "éauxment", "aaaaaaaaaaa", "ingingering" * 8)]
-    assert model.encode_words([w.decode() for w in words]) == [model.merge(w) for w in words]
+    encoded = model.encode_words([w.decode() for w in words])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == [model.merge(w) for w in words]
 
 
 def plain_spans(text):
