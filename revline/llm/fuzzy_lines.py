@@ -73,15 +73,14 @@ def _lines(text: Column) -> Column:
 
 
 def line_components(lines: DataFrame) -> DataFrame:
-    """``node, root`` of distinct lines that are similar to another; ``lines`` has ``node`` and ``text``.
+    """``node, root`` of lines that are similar to another one; ``lines`` has ``node`` and ``text``.
 
     Lines link when their character shingles have a Jaccard similarity of 0.8 or
     more. 10 bands of 4 MinHash values miss one pair in 200 at 0.8 and one in
     40,000 at 0.9.
     """
     keys = stored(lines.mapInArrow(_band_keys, "node bigint, key bigint"), "line_keys")
-    distinct = lines.groupBy("node").agg(F.first("text").alias("text"))
-    return connected_components(similar_links(distinct, keys, line_set, PERCENT))
+    return connected_components(similar_links(lines, keys, line_set, PERCENT))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ together rather than all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,27 +117,44 @@ def candidate_clusters(keys: DataFrame) -> DataFrame:
     return connected_components(tied.select(F.col("node").alias("a"), F.col("head").alias("b")))
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            yield from zip(*(c.to_pylist() for c in whole.slice(at, 500).columns))
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], as_set: Callable[[str], np.ndarray], percent: int
+) -> Iterator[pa.RecordBatch]:
+    """Links within each pair of blocks; rows of ``root, low, high, node, own, text`` arrive in that order."""
+    found: list[tuple[int, int]] = []
+    for (_, low, high), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+        nodes, sides, sets = zip(*((node, own, as_set(text)) for *_, node, own, text in rows))
+        links = link_sets(list(sets), percent, np.array(sides) if low != high else None)
+        found += [(nodes[i], nodes[j]) for i, j in links]
+        if len(found) >= 10_000:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+            found = []
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+
 def similar_links(texts: DataFrame, keys: DataFrame, as_set: Callable[[str], np.ndarray], percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all similar texts; ``texts`` has unique ``node`` and ``text``.
+    """Links ``a, b`` that connect all similar texts; ``texts`` has ``node`` and ``text``, repeated rows count once.
 
     A cluster larger than one block is dealt into several, and each pair of
-    blocks is compared in a task of its own.
+    blocks is compared on its own. Tasks read the pairs one after the other, so
+    they hold two blocks at most, however many small clusters they are given.
     """
     clusters = stored(candidate_clusters(keys), "clusters")
-    members = texts.join(clusters, "node").select("node", "root", "text", F.length("text").alias("size"))
-    members = stored(members, "members")
+    members = texts.join(clusters, "node").select("node", "root", "text").distinct()
+    members = stored(members.withColumn("size", F.length("text")), "members")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("n"))
     dealt = members.drop("size").join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.greatest("n", F.lit(1))).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.greatest("n", F.lit(1)) - 1))
     met = dealt.withColumn("other", other).select(
-        "node", "text", "root", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "own", "text"
     )
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        side = rows["own"].to_numpy() if rows["low"][0] != rows["high"][0] else None
-        links = link_sets([as_set(t) for t in rows["text"]], percent, side)
-        node = rows["node"].to_numpy()
-        return pd.DataFrame({"a": [node[i] for i, _ in links], "b": [node[j] for _, j in links]}, dtype="int64")
-
-    return met.groupBy("root", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    pair = ["root", "low", "high"]
+    met = met.repartition(*pair).sortWithinPartitions(*pair, "node")
+    return met.mapInArrow(partial(_compare, as_set=as_set, percent=percent), "a bigint, b bigint")
