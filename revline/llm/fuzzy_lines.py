@@ -105,11 +105,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     dropped = dropped.select(F.col("doc.doc_id").alias("_doc_id"), F.col("doc.hash").alias("_hash"), "dropped")
     own = docs.select(F.struct(*docs.columns).alias("row"))
     joined = own.join(dropped, (F.col("row.doc_id") == F.col("_doc_id")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
-    all_lines = _lines(F.col("row.text"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+    # each array of one element is a name for its value: without it, Spark splits the text again for every line
+    def without(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("dropped").isNull(), F.array("row.text")).otherwise(
+        F.transform(F.array(_lines(F.col("row.text"))), without)
     )
-    out = joined.withColumn("_text", text).filter(F.col("dropped").isNull() | F.col("_text").rlike(r"[^\s]"))
+    out = joined.select("row", "dropped", F.explode(text).alias("_text"))
+    out = out.filter(F.col("dropped").isNull() | F.col("_text").rlike(r"[^\s]"))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}
     return out.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
