@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revline.functions.dates import parse_day_month_year
@@ -50,3 +50,18 @@ def normalize_movements(lines: DataFrame) -> DataFrame:
     return parse_copies(chosen_copies(lines)).select(
         "account_id", "seq", "op_date", "value_date", "description", "amount"
     )
+
+
+def movement_versions(lines: DataFrame) -> DataFrame:
+    """Every version a movement has had: typed columns, ``loaded_at``, and ``replaced_at`` (NULL: it still holds).
+
+    Copies loaded at one time count as one version, the one ``chosen_copies``
+    takes. The window sees one row per load of a single movement.
+    """
+    pick = F.max(F.struct("file_name", *RAW_FIELDS)).alias("_copy")
+    loads = lines.groupBy("account_id", "seq", "loaded_at").agg(pick)
+    following = F.lead("loaded_at").over(Window.partitionBy("account_id", "seq").orderBy("loaded_at"))
+    loads = loads.select("account_id", "seq", "loaded_at", "_copy.*", following.alias("replaced_at"))
+    return parse_copies(loads).select(
+        "account_id", "seq", "op_date", "value_date", "description", "amount", "loaded_at", "replaced_at"
+    )

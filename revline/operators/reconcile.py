@@ -58,9 +58,9 @@ def _side_total(name: str) -> Column:
     )
 
 
-def _verdict_columns() -> list[Column]:
-    invoices = _side_total("inv")
-    transfers = _side_total("trf")
+def _verdict_columns(prefix: str = "") -> list[Column]:
+    invoices = _side_total(f"{prefix}inv")
+    transfers = _side_total(f"{prefix}trf")
     difference = (invoices + transfers).cast(MONEY)
     is_correct = difference < 0
     excess = F.when(~is_correct, F.abs(difference)).cast(MONEY)
@@ -97,6 +97,13 @@ def monthly_reconciliation(movements: DataFrame) -> DataFrame:
     return _reconcile_grouped(rows, ["account_id", "month"])
 
 
+def quarterly_reconciliation(movements: DataFrame) -> DataFrame:
+    """``reconcile_payments`` for every account and calendar quarter of value dates."""
+    rows = movements.filter(F.col("value_date").isNotNull())
+    rows = rows.withColumn("quarter_start", F.trunc("value_date", "quarter"))
+    return _reconcile_grouped(rows, ["account_id", "quarter_start"])
+
+
 def commentary_columns(start: Column, end: Column) -> list[Column]:
     """The verdict and summary sentences from reconciled columns and period bounds."""
     excess_text = F.lit(VERDICT_EXCESS.split("{excess}")[0])
@@ -140,6 +147,15 @@ def rejected_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.col("period_end").isNull() | (F.col("period_start") > F.col("period_end")))
 
 
+def days_of_reviews(reviews: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """Every valid review once for each ``day`` of its period within the days its account has in ``daily``."""
+    span = daily.groupBy("account_id").agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    asked = valid_reviews(reviews).select("review_id", "account_id", "period_start", "period_end", "requested_at")
+    start, end = F.greatest("period_start", "_first"), F.least("period_end", "_last")
+    clipped = asked.join(span, "account_id").filter(start <= end)
+    return clipped.withColumn(day, F.explode(F.sequence(start, end, F.expr("interval 1 day")))).drop("_first", "_last")
+
+
 def payment_reconciliation_report(movements: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reconcile every valid review request over its own account and value-date period.
 
@@ -155,25 +171,7 @@ def payment_reconciliation_report(movements: DataFrame, reviews: DataFrame) -> D
         .groupBy("account_id", "value_date")
         .agg(*_side_aggregates(F.col("amount"), F.col("description")))
     )
-    span = daily.groupBy("account_id").agg(
-        F.min("value_date").alias("_first"), F.max("value_date").alias("_last")
-    )
-    asked = valid_reviews(reviews).select("review_id", "account_id", "period_start", "period_end")
-    clipped = asked.join(span, "account_id").select(
-        "review_id",
-        "account_id",
-        "period_start",
-        "period_end",
-        F.greatest("period_start", "_first").alias("_from"),
-        F.least("period_end", "_last").alias("_to"),
-    ).filter(F.col("_from") <= F.col("_to"))
-    review_days = clipped.select(
-        "review_id",
-        "account_id",
-        "period_start",
-        "period_end",
-        F.explode(F.sequence("_from", "_to", F.expr("interval 1 day"))).alias("value_date"),
-    )
+    review_days = days_of_reviews(reviews, daily, "value_date")
     joined = review_days.join(daily, ["account_id", "value_date"])
     sums = [
         F.sum(c).alias(c)
@@ -189,6 +187,46 @@ def payment_reconciliation_report(movements: DataFrame, reviews: DataFrame) -> D
     )
 
 
+def restated_reviews(versions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews whose totals differ between now and what was loaded when they were requested.
+
+    ``versions`` comes from ``movement_versions``. A version adds to its value
+    date's totals when it is loaded and takes the same away when it is
+    replaced, so the totals known at any time are a sum over changes up to
+    then. Changes are summed per account, value date and load before reviews
+    meet them. ``then_`` columns hold what was known at ``requested_at``; a
+    side without any invoice or transfer has NULLs.
+    """
+    moved = versions.filter(F.col("value_date").isNotNull() & F.col("description").isin(INVOICES, TRANSFER))
+    changes = {"loaded_at": 1, "replaced_at": -1}
+    change = F.array(*[F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign")) for at, sign in changes.items()])
+    moved = moved.select("account_id", "value_date", "description", "amount", F.inline(change)).filter("at is not null")
+    totals = []
+    for name, literal in (("inv", INVOICES), ("trf", TRANSFER)):
+        sign = F.when(F.col("description") == literal, F.col("sign")).otherwise(0)
+        totals += [
+            F.sum(sign).alias(f"{name}_n"),
+            F.sum(F.when(F.col("amount").isNull(), sign).otherwise(0)).alias(f"{name}_nulls"),
+            F.sum(F.coalesce(sign * F.col("amount"), F.lit(0))).alias(f"{name}_sum"),
+        ]
+    daily = moved.groupBy("account_id", "value_date", "at").agg(*totals)
+    names = [c for c in daily.columns if c[:4] in ("inv_", "trf_")]
+    joined = days_of_reviews(reviews, daily, "value_date").join(daily, ["account_id", "value_date"])
+    known = F.col("at") <= F.col("requested_at")
+    per_review = joined.groupBy("review_id", "account_id", "requested_at").agg(
+        *[F.sum(c).alias(c) for c in names], *[F.sum(F.when(known, F.col(c)).otherwise(0)).alias(f"then_{c}") for c in names]
+    )
+    out = []
+    for side in ("then_", ""):
+        some = F.col(f"{side}inv_n") + F.col(f"{side}trf_n") > 0
+        for column, name in zip(_verdict_columns(side), RECONCILED):
+            if name in ("invoices_paid", "transfer_total", "is_correct"):
+                out.append(F.when(some, column).alias(side + name))
+    both = per_review.select("review_id", "account_id", "requested_at", *out)
+    same = [F.col(f"then_{c}").eqNullSafe(F.col(c)) for c in ("invoices_paid", "transfer_total")]
+    return both.filter(~(same[0] & same[1]))
+
+
 def reconciliation_summary_by_area(monthly: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per sales area and month: accounts correct, in excess, unknown, and the total excess."""
     areas = accounts.select("account_id", "area")

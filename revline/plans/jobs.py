@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
+from revline.operators.movements import movement_versions
 from revline.plans import ingest, reports
 from revline.plans.inputs import load_inputs
 from revline.session import run_dir
 
 QUARTER = (dt.date(2024, 4, 1), dt.date(2024, 6, 30))
 CHART_PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 6, 30))
+NEXT_QUARTER = dt.date(2025, 10, 1)
 WHOLE_SPAN = (CALENDAR_START, CALENDAR_END)
 
 
@@ -82,6 +84,27 @@ def payment_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFra
     return reports.payment_reconciliation(i, run_dir(spark, "payment_reconciliation"))
 
 
+def review_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All analyses of each requested account and period; the dossier and the rejected reviews are stored as tables."""
+    return reports.review_dossier(load_inputs(spark, data_dir), run_dir(spark, "review_dossier"))
+
+
+def restated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose reconciliation has changed since they were requested."""
+    i = load_inputs(spark, data_dir)
+    return reconcile.restated_reviews(movement_versions(i.lines), i.reviews)
+
+
+def limit_breach_forecast(spark: SparkSession, data_dir: str, start: dt.date = NEXT_QUARTER) -> DataFrame:
+    """How likely every account is to exceed its credit limit in the quarter from ``start`` on."""
+    return reports.limit_breach_forecast(load_inputs(spark, data_dir), run_dir(spark, "breach_forecast"), start)
+
+
+def invoice_topup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each invoice stayed on the credit line before top-ups repaid it, and what is still open."""
+    return reports.invoice_topup_coverage(load_inputs(spark, data_dir), run_dir(spark, "invoice_coverage"))
+
+
 def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.monthly_reconciliation(load_inputs(spark, data_dir).movements)
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revline.operators import audit, classify, daily, reconcile
+from revline.operators import audit, classify, coverage, daily, dossier, forecast, reconcile
 from revline.plans.inputs import Inputs
 from revline.schema import CLOSING_COLUMNS, LEDGER_COLUMNS
 from revline.sources.reports import write_reports
@@ -44,6 +44,26 @@ def payment_reconciliation(inputs: Inputs, out_dir: str) -> DataFrame:
     return stored_rows(report, os.path.join(out_dir, "report"))
 
 
+def review_dossier(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Store the dossier of every valid review and the list of rejected ones; return the first."""
+    report = payment_reconciliation(inputs, out_dir)
+    ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
+    return stored_rows(dossier.review_dossier(report, ledger, inputs.reviews), os.path.join(out_dir, "dossier"))
+
+
+def limit_breach_forecast(inputs: Inputs, out_dir: str, start: dt.date) -> DataFrame:
+    """Forecast from stored closing rows, as learning reads them many times."""
+    closing = stored_rows(daily.closing_rows(inputs.ledger), os.path.join(out_dir, "closing_rows"))
+    return forecast.limit_breach_forecast(closing, start)
+
+
+def invoice_topup_coverage(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Match top-ups to invoices; each scan starts from the stored result of the one before."""
+    rows = stored_rows(coverage.invoices_and_topups(inputs.movements, inputs.shift), os.path.join(out_dir, "totals"))
+    used = stored_rows(coverage.topups_used(rows, inputs.shift), os.path.join(out_dir, "topups"))
+    return coverage.invoice_topup_coverage(rows, used, inputs.shift)
+
+
 def daily_utilization_report(inputs: Inputs, out_dir: str, chart: tuple[dt.date, dt.date]) -> DataFrame:
     """Export each account's end-of-day history (newest first) and the balance chart data."""
     ledger = store_ledger(inputs, os.path.join(out_dir, "ledger"))
