@@ -47,6 +47,7 @@ EXPECTED = {
     "monthly_reconciliation": [
         (1, JAN, -850, 3060, 2210, False, 2210), (2, FEB, 0, 5, 5, False, 5), (4, FEB, -100, 700, 600, False, 600),
     ],
+    "review_dossier": [(1, 1, JAN, D(2024, 1, 8), -750, 860, 110, False, 5, 0.75, 260, 1, 1, 1, 0, 2)],
     "reconciliation_summary_by_area": [("Centro", JAN, 0, 1, 0, 2210), ("Centro", FEB, 0, 1, 0, 600), (None, FEB, 0, 1, 0, 5)],
     "excess_transfer_top_accounts": [(1, 1, -850, 3060, 2210), (2, 4, -100, 700, 600), (3, 2, 0, 5, 5)],
     "latest_position": [(1, D(2024, 1, 18), 80, 1000, 0.0), (2, D(2024, 2, 2), None, None, None), (4, D(2024, 2, 5), 700, 1000, 0.0)],
