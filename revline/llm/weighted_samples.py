@@ -16,7 +16,9 @@ from pyspark.sql.window import Window
 
 from revline.llm.storage import stored
 
-DRAWS = 16
+DRAWS = 128
+#: Draws computed side by side; many more at once make the generated code too long to be compiled well.
+PASS = 16
 ID_BLOCK = 1 << 16
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -26,13 +28,13 @@ def _uniform(bits: Column, at: int, n: int) -> Column:
     return (F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << n) - 1).cast("bigint")).cast("double") + 0.5) / float(1 << n)
 
 
-def _sample(word: Column, log_weight: Column, draw: int) -> Column:
+def _sample(word: Column, log_weight: Column, draw: Column) -> Column:
     """Rank and sample of one weighted word in one draw, as one number: the rank above, 32 bits of the sample below.
 
     r and c are Gamma(2, 1), b is uniform; the level is t = floor(ln w / r + b),
     and words rank by ln a = ln c - r (t - b + 1).
     """
-    bits = F.xxhash64(word, F.lit(draw))
+    bits = F.xxhash64(word, draw)
     r = -F.log(_uniform(bits, 0, 13) * _uniform(bits, 13, 13))
     c = -F.log(_uniform(bits, 26, 13) * _uniform(bits, 39, 13))
     b = _uniform(bits, 52, 12)
@@ -44,14 +46,19 @@ def _sample(word: Column, log_weight: Column, draw: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", draws: int = DRAWS) -> DataFrame:
     """``keys`` and ``samples``, an array of ``draws`` numbers, for every text with a word.
 
+    The share of equal samples estimates the similarity s of two texts with a
+    standard error of sqrt(s (1 - s) / draws): at most 0.045 for 128 draws.
     ``keys`` must tell rows apart. If ``texts`` is already partitioned by some of
     them, nothing more is shuffled.
     """
     words = texts.select(*keys, F.explode(F.split(F.col(text), WHITE_SPACE)).alias("_word")).filter("_word <> ''")
     weighted = words.groupBy(*keys, F.xxhash64("_word").alias("_word")).agg(F.log(F.count("*")).alias("_weight"))
-    first = [F.min(_sample(F.col("_word"), F.col("_weight"), i)).alias(f"_s{i}") for i in range(draws)]
-    low = [F.col(f"_s{i}").bitwiseAND(F.lit(0xFFFFFFFF).cast("bigint")) for i in range(draws)]
-    return weighted.groupBy(*keys).agg(*first).select(*keys, F.array(*low).alias("samples"))
+    passes = weighted.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit((draws - 1) // PASS))))
+    first = [F.min(_sample(F.col("_word"), F.col("_weight"), F.col("_pass") * PASS + i)).alias(f"_s{i}") for i in range(PASS)]
+    low = [F.shiftright(F.shiftleft(f"_s{i}", 32), 32).cast("int") for i in range(PASS)]
+    parts = passes.groupBy(*keys, "_pass").agg(*first).select(*keys, F.struct("_pass", F.array(*low).alias("samples")).alias("_part"))
+    ordered = F.sort_array(F.collect_list("_part"))["samples"]
+    return parts.groupBy(*keys).agg(F.slice(F.flatten(ordered), 1, draws).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,7 +69,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """A fingerprint as hexadecimal text, eight digits a draw; empty for a text without words."""
-    return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), ""), F.lit(""))
+    return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF).cast("bigint")))), 8, "0")), ""), F.lit(""))
 
 
 def next_smaller(ids: DataFrame) -> DataFrame:

@@ -161,8 +161,12 @@ def test_collisions_estimate_generalised_jaccard(spark):
     texts = spark.createDataFrame([(i, s, t.replace("x", f"x{i}").replace("y", f"y{i}")) for i in range(300) for s, t in ((0, a), (1, b))], "i int, side int, text string")
     found = weighted_samples.fingerprints(texts, ["i", "side"])
     left, right = (found.filter(F.col("side") == s).select("i", F.col("samples").alias(f"s{s}")) for s in (0, 1))
-    near = left.join(right, "i").agg(F.avg(weighted_samples.likeness(F.col("s0"), F.col("s1")))).first()[0]
+    likeness = weighted_samples.likeness(F.col("s0"), F.col("s1"))
+    near, spread = left.join(right, "i").agg(F.avg(likeness), F.stddev(likeness)).first()
     assert abs(near - 5 / 17) < 0.03
+    assert spread < 0.06  # a single pair is judged closely too
+    fewer = weighted_samples.fingerprints(texts, ["i", "side"], draws=20).join(found.withColumnRenamed("samples", "all"), ["i", "side"])
+    assert fewer.filter(F.col("samples") == F.slice("all", 1, 20)).count() == 600
 
 
 def test_edited_texts(table, prose):
