@@ -2,8 +2,9 @@
 
 Paragraphs earn points for their length and commas and pass them to the elements
 around them, less the further out; an element's points are discounted by the
-share of its text that sits in links. The best container is kept together with
-the siblings that continue it.
+share of its text that sits in links. If the best element lies in an article or
+in the page's main element, all of that is kept; elsewhere the best element is
+kept together with the siblings around it that are not mostly links.
 """
 
 from __future__ import annotations
@@ -50,7 +51,9 @@ FURNITURE = set(
 )
 #: Words that mark the main text; they outweigh the ones above on the same element.
 CONTENT = set("article content main post entry story body text".split())
-BEST_SHARE = 0.2
+DECLARED = ("article", "main")
+#: From this share of text in links on, an element is a list of links.
+LINKED = 0.3
 
 
 class Element:
@@ -181,14 +184,17 @@ def main_text(page: str | None) -> str:
     for owner, _, _ in found:
         node = owner
         while node is not None and node not in scores:
-            bonus = 25 if node.tag in ("article", "main") else 10 if node.named else 0
+            bonus = 25 if node.tag in DECLARED else 10 if node.named else 0
             scores[node] = (node.points + bonus) * (1 - node.n_link / node.n_text)
             node = node.parent
     best = max(scores, key=scores.get)
-    kept = {best}
-    for sibling in best.parent.items if best.parent else []:
-        if isinstance(sibling, Element) and sibling in scores and sibling.tag == best.tag:
-            if scores[sibling] >= max(10, BEST_SHARE * scores[best]) and sibling.n_link < 0.3 * sibling.n_text:
+    top, node = best, best
+    while node is not None:
+        top, node = node if node.tag in DECLARED else top, node.parent
+    kept = {top}
+    for sibling in top.parent.items if top.parent else []:
+        if isinstance(sibling, Element) and sibling in scores and (sibling.tag == top.tag or top.tag not in DECLARED):
+            if sibling.n_link < LINKED * sibling.n_text:
                 kept.add(sibling)
 
     def inside(node: Element | None) -> bool:
@@ -196,7 +202,11 @@ def main_text(page: str | None) -> str:
             node = node.parent
         return node is not None
 
-    return "\n".join(text for owner, text, _ in found if inside(owner))
+    def beside(owner: Element, text: str, linked: int) -> bool:
+        """Whether the text stands next to the best element without an element of its own."""
+        return owner is top.parent and top.tag not in DECLARED and linked < LINKED * len(text)
+
+    return "\n".join(text for owner, text, linked in found if inside(owner) or beside(owner, text, linked))
 
 
 @F.pandas_udf(StringType())

@@ -60,6 +60,17 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(page) == "Stone & light\nFirst part here, with a link.\nSecond, line.\none\ntwo"
 
 
+def test_long_articles_keep_what_short_ones_do():
+    for n in (1, 40):
+        body = "".join(f"<p>Paragraph {i}, with words, and commas, and more.</p>" for i in range(n))
+        parts = f"<h1>Title</h1><p>Lead.</p><section>{body}</section><section><h2>End</h2><p>Short.</p></section>"
+        want = ["Title", "Lead.", *(f"Paragraph {i}, with words, and commas, and more." for i in range(n)), "End", "Short."]
+        links = "<div><a href=x>Some</a> <a href=y>links</a></div>"
+        for page in (f"<article>{parts}</article>{links}", f"<main><div>{parts}</div></main>{links}"):
+            assert html_text.main_text(page).split("\n") == want
+    assert html_text.main_text(f"<div>{links}Bare text.{parts}</div>").split("\n") == ["Bare text.", *want]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [(None, ""), ("", ""), ("plain", "plain"), ("<p>a", "a"), ("a<script>1", "a"), ("<nav>x</nav>", ""), ("<p>&lt;b&gt; &#233;</p>", "<b> é"),
