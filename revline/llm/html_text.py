@@ -49,39 +49,53 @@ FURNITURE = set(
     " consent notice notices gdpr popup modal overlay newsletter subscribe signup login share sharing social related"
     " recommended widget toolbar pagination pager search complementary contentinfo form alert dialog".split()
 )
-#: Words that mark the main text; they outweigh the ones above on the same element.
+#: Words that mark the main text. An element with a name of these and another of the ones above is judged by its text.
 CONTENT = set("article content main post entry story body text".split())
+#: What follows these in a name tells what is around or inside the element, not what it is.
+LAYOUT = set("with without has no".split())
 DECLARED = ("article", "main")
 #: From this share of text in links on, an element is a list of links.
 LINKED = 0.3
+#: An element with names of both kinds is main text from this share of the best score on.
+BEST_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "items", "points", "n_text", "n_link", "dropped", "named")
+    __slots__ = ("tag", "parent", "items", "points", "n_text", "n_link", "dropped", "named", "doubtful")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, named: bool = False):
-        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, named: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.named, self.doubtful = tag, parent, dropped, named, doubtful
         self.items: list[Element | str] = []
         self.points = 0.0
         self.n_text = self.n_link = 0
 
 
-def _is_furniture(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether the element's names mark page furniture, and whether they mark main text."""
+def _own_words(name: str) -> set[str]:
+    words = [w.lower() for w in NAME_WORD.findall(name)]
+    return set(words[: next((i for i, w in enumerate(words) if w in LAYOUT), len(words))])
+
+
+def _judge_names(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether the element is page furniture, whether its names mark main text, and whether they mark both.
+
+    A name with both kinds of words, as ``article-comments``, marks furniture.
+    """
     if not attributes or tag in ("html", "body"):
-        return False, False
-    words: set[str] = set()
+        return False, False, False
+    names: list[set[str]] = []
     for name, *values in ATTRIBUTE.findall(attributes):
         value, name = "".join(values), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True, False
+            return True, False, False
         if name == "style":
             if re.search(r"display\s*:\s*none", value):
-                return True, False
+                return True, False, False
             continue
-        words.update(w.lower() for w in NAME_WORD.findall(value))
-    named = bool(words & CONTENT)
-    return bool(words & FURNITURE) and not (named and tag in ("article", "main")), named
+        names += map(_own_words, value.split())
+    named = any(n & CONTENT for n in names)
+    furniture = any(n & FURNITURE for n in names) and not (named and tag in DECLARED)
+    both = furniture and any(n & CONTENT and not n & FURNITURE for n in names)
+    return furniture and not both, named, both
 
 
 def parse(page: str) -> Element:
@@ -122,8 +136,8 @@ def parse(page: str) -> Element:
         if tag in VOID:
             here.items.append(Element(tag, here))
             continue
-        furniture, named = _is_furniture(tag, m[3])
-        node = Element(tag, here, tag in DROPPED or furniture, named)
+        furniture, named, both = _judge_names(tag, m[3])
+        node = Element(tag, here, tag in DROPPED or furniture, named, both)
         here.items.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -188,8 +202,9 @@ def main_text(page: str | None) -> str:
             scores[node] = (node.points + bonus) * (1 - node.n_link / node.n_text)
             node = node.parent
     best = max(scores, key=scores.get)
-    top, node = best, best
+    top, node, around = best, best, set()
     while node is not None:
+        around.add(node)
         top, node = node if node.tag in DECLARED else top, node.parent
     kept = {top}
     for sibling in top.parent.items if top.parent else []:
@@ -197,10 +212,17 @@ def main_text(page: str | None) -> str:
             if sibling.n_link < LINKED * sibling.n_text:
                 kept.add(sibling)
 
+    def is_aside(node: Element) -> bool:
+        if not node.doubtful or node in around:
+            return False
+        return scores[node] < BEST_SHARE * scores[best] or node.n_link >= LINKED * node.n_text
+
     def inside(node: Element | None) -> bool:
         while node is not None and node not in kept:
+            if is_aside(node):
+                return False
             node = node.parent
-        return node is not None
+        return node is not None and not is_aside(node)
 
     def beside(owner: Element, text: str, linked: int) -> bool:
         """Whether the text stands next to the best element without an element of its own."""

@@ -71,6 +71,16 @@ def test_long_articles_keep_what_short_ones_do():
     assert html_text.main_text(f"<div>{links}Bare text.{parts}</div>").split("\n") == ["Bare text.", *want]
 
 
+def test_names_of_both_kinds_are_judged_by_the_text():
+    body = "".join(f"<p>Paragraph {i}, with words, and commas, and more.</p>" for i in range(9))
+    want = html_text.main_text(f"<div>{body}</div>")
+    assert want.count("\n") == 8
+    for names in ("content with-sidebar", "post-body share", "contentWithSidebar", "has-sidebar"):
+        assert html_text.main_text(f'<div class="{names}">{body}</div>') == want
+    for names in ("article-comments", "share", "post share"):
+        assert html_text.main_text(f'<article>{body}<div class="{names}">Send <a href=x>this page</a></div></article>') == want
+
+
 @pytest.mark.parametrize(
     "page, text",
     [(None, ""), ("", ""), ("plain", "plain"), ("<p>a", "a"), ("a<script>1", "a"), ("<nav>x</nav>", ""), ("<p>&lt;b&gt; &#233;</p>", "<b> é"),
