@@ -14,7 +14,7 @@ from revline.llm.components import connected_components
 from revline.llm.storage import stored
 
 RUN = 7  #: characters of a shingle
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 25, 4
 PERCENT = 80
 PART_CHARS = 1_000_000
 NO_SHINGLE = np.uint32(2**32 - 1)
@@ -76,8 +76,8 @@ def line_components(lines: DataFrame) -> DataFrame:
     """``node, root`` of lines that are similar to another one; ``lines`` has ``node`` and ``text``.
 
     Lines link when their character shingles have a Jaccard similarity of 0.8 or
-    more. 10 bands of 4 MinHash values miss one pair in 200 at 0.8 and one in
-    40,000 at 0.9.
+    more. 25 bands of 4 MinHash values miss one pair in 500,000 at 0.8 and fewer than one in
+    10^11 at 0.9.
     """
     keys = stored(lines.mapInArrow(_band_keys, "node bigint, key bigint"), "line_keys")
     return connected_components(similar_links(lines, keys, line_set, PERCENT))

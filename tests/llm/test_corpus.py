@@ -2,8 +2,11 @@
 
 import gzip
 import io
+import random
 import re
+import string
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revline.llm import components, fuzzy_lines, jobs, shingle_join, similar_sets, url_rules, warc
@@ -87,6 +90,21 @@ def test_similar_lines_are_kept_once(table, prose):
     assert fuzzy_lines.drop_repeated_lines(table(rows).limit(0)).count() == 0
 
 
+def test_lines_at_the_threshold_share_a_band():
+    draw = random.Random(5)
+    text = lambda n: "".join(draw.choices(string.ascii_lowercase, k=n))
+    n, lines = 3000, []
+    for _ in range(n):  # 80 shared shingles and 10 of each line's own
+        start = text(86)
+        lines += [f"{start}A{text(9)}", f"{start}B{text(9)}"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2 * n)), pa.array(lines)], ["node", "text"])
+    keys = [set() for _ in lines]
+    for found in fuzzy_lines._band_keys(iter([batch])):
+        for node, key in zip(*(c.to_pylist() for c in found.columns)):
+            keys[node].add(key)
+    assert all(keys[i] & keys[i + 1] for i in range(0, 2 * n, 2))
+
+
 def archive(pages):
     records = [warc.record(f"urn:page:{i}", f"http://x.example/{i}", p.encode()) for i, p in enumerate(pages)]
     return [gzip.compress(r) for r in records], records
