@@ -1,10 +1,11 @@
 """Personal data in texts: known forms, and identifiers learned from their contexts.
 
 Well-formed addresses and numbers are found by pattern. They are also the seeds
-of a bootstrap: tokens that look like identifiers are tied to the lexical
-patterns around and in them, patterns are trusted by how many known identifiers
-they surround, tokens by the patterns they fit, and this repeats; tokens that
-end up trusted are personal data in forms that no pattern describes.
+of a bootstrap: they and all words and runs of words that look like identifiers
+are tied to the lexical patterns around and in them, patterns are trusted by how
+many known identifiers they surround, tokens by the patterns they fit, and this
+repeats; tokens that end up trusted are personal data in forms that no pattern
+describes.
 Everything is DataFrame code.
 """
 
@@ -25,9 +26,12 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LEARNED = "other"
-#: What may be an identifier: a word of 8 to 64 characters with a digit.
-TOKEN = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S{8,64}(?!\S)"
+_WORD = r"(?=[^\s0-9]*+[0-9])\S++"
+#: What may be an identifier: a word with a digit, or a whole run of them, with words in capitals between, as in a grouped IBAN.
+TOKEN = rf"(?<!\S){_WORD}"
+TOKENS = rf"(?<!\S){_WORD}(?:\s++(?:\p{{Lu}}++\s++)?{_WORD})++"
 ENDS = r"[.,;:!?)\]\"']+$"
+STARTS = r"^[\s.,;:!?)\]\"']+"
 ROUNDS = 3
 #: A pattern counts once it fits this many known identifiers; a token is trusted from this confidence on.
 LEAST_KNOWN = 5
@@ -63,22 +67,25 @@ def _holds(kind: str, value: Column) -> Column:
 SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def _matches(text: Column, form: str, context: bool = False) -> Column:
-    """Every match of ``form``: start and end in code points, value and, if asked for, the words on both sides."""
+def _matches(text: Column, form: str) -> Column:
+    """Every match of ``form``: start and end in code points, value and the words on both sides."""
     found, gaps = F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1)
     none = F.array().cast(SPANS)
-    spaced = lambda gap: F.trim(F.translate(gap, "\n\t\r", "   "))
+    spaced = lambda part: F.trim(F.translate(part, "\n\t\r([<\"'", " " * 8))
+    other = lambda i: F.coalesce(F.get(found, i), F.lit(""))
 
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + F.length(step["gap"])
         end = start + F.length(step["value"])
-        before = F.substring_index(spaced(step["gap"]), " ", -1) if context else F.lit("")
-        after = F.substring_index(spaced(step["rest"]), " ", 1) if context else F.lit("")
-        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"), after.alias("after"))
+        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), step["before"].alias("before"), step["after"].alias("after"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    steps = F.transform(found, lambda v, i: F.struct(v.alias("value"), gaps[i].alias("gap"), gaps[i + 1].alias("rest")))
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    def step(value: Column, i: Column) -> Column:
+        before = F.substring_index(spaced(F.concat(other(i - 1), gaps[i])), " ", -1)
+        after = F.substring_index(spaced(F.regexp_replace(F.concat(gaps[i + 1], other(i + 1)), STARTS, "")), " ", 1)
+        return F.struct(value.alias("value"), gaps[i].alias("gap"), before.alias("before"), after.alias("after"))
+
+    spans = F.aggregate(F.transform(found, step), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
     return F.when(F.size(found) > 0, spans).otherwise(none)
 
 
@@ -92,10 +99,12 @@ def known_spans(text: Column, kind: str) -> Column:
 
 def _patterns(token: Column) -> Column:
     """Lexical patterns of a candidate: the words on both sides, its shape, and what leads up to ``=`` or ``:`` in it."""
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(token["value"], r"\p{Lu}+", "A"), r"\p{Ll}+", "a"), "[0-9]", "9")
+    shape = token["value"]
+    for kind, sign in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]", "9"), (r"\s+", " ")):
+        shape = F.regexp_replace(shape, kind, sign)
     lead = F.regexp_extract(token["value"], "^([^=:]+[=:])", 1)
-    marked = {"before ": F.lower(token["before"]), "after ": F.lower(token["after"]), "shape ": shape, "lead ": lead}
-    return F.filter(F.array(*[F.when(c != "", F.concat(F.lit(m), c)) for m, c in marked.items()]), lambda p: p.isNotNull())
+    marked = [("before ", F.lower(token["before"])), ("after ", F.lower(token["after"])), ("shape ", shape), ("before ", F.lower(lead))]
+    return F.filter(F.array(*[F.when(c != "", F.concat(F.lit(m), c)) for m, c in marked]), lambda p: p.isNotNull())
 
 
 def trusted_tokens(tokens: DataFrame) -> DataFrame:
@@ -126,18 +135,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     agree in ``doc_id`` and text get the same spans. Other columns are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), *[known_spans(text, kind).alias(kind) for kind in FORMS],
-        F.transform(_matches(text, TOKEN, context=True), _without_ends).alias("tokens"),
-    )
+    found = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"), *[known_spans(text, kind).alias(kind) for kind in FORMS])
+    # a run of words ends at a known identifier, so that what stands beside one can be learned
+    rest = F.transform(F.array(_without_known(F.col("text"), F.concat(*FORMS))), lambda t: F.concat(_matches(t, TOKEN), _matches(t, TOKENS)))
+    found = found.select("doc_id", "text_hash", *FORMS, F.transform(F.flatten(rest), _without_ends).alias("tokens"))
     found = stored(found, "personal_data")
     known = F.concat(*FORMS)
+    seeds = found.select(F.explode(known).alias("token"), F.lit(True).alias("known"))
     tokens = found.select("doc_id", "text_hash", known.alias("all_known"), F.explode("tokens").alias("token"))
     overlaps = F.exists("all_known", lambda s: (s["start"] < F.col("token.end")) & (s["end"] > F.col("token.start")))
-    tokens = tokens.select("doc_id", "text_hash", "token", F.col("token.value").alias("value"), overlaps.alias("known"))
-    trusted = trusted_tokens(tokens.select("value", "known", _patterns(F.col("token")).alias("patterns")))
-    learned = tokens.filter(~F.col("known")).join(trusted, "value").select("doc_id", "text_hash", "token.start", "token.end").distinct()
+    tokens = tokens.filter(~overlaps).select("doc_id", "text_hash", "token", F.col("token.value").alias("value"))
+    ties = seeds.unionByName(tokens.select("token", F.lit(False).alias("known")))
+    trusted = trusted_tokens(ties.select("token.value", "known", _patterns(F.col("token")).alias("patterns")))
+    learned = tokens.join(trusted, "value").select("doc_id", "text_hash", "token.start", "token.end").distinct()
     learned = learned.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(LEARNED))
+    learned = learned.withColumn(LEARNED, F.filter(LEARNED, lambda s: ~F.exists(LEARNED, lambda t: _holds_span(t, s))))
     learned = learned.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), LEARNED)
     places = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in FORMS]
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
@@ -145,6 +157,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.join(learned, same, "left").select("doc_id", "text_hash", *places, F.coalesce(LEARNED, none).alias(LEARNED))
 
 
+def _without_known(text: Column, known: Column) -> Column:
+    """``text`` with every character of its known spans replaced by an underscore."""
+
+    def blank(done: Column, s: Column) -> Column:
+        start = F.greatest(done["at"], s["start"])
+        end = F.greatest(done["at"], s["end"])
+        kept = text.substr(done["at"] + 1, start - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["out"], kept, F.repeat(F.lit("_"), end - start)).alias("out"))
+
+    done = F.aggregate(F.sort_array(known), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank, lambda d: F.concat(d["out"], text.substr(d["at"] + 1, F.length(text))))
+    return F.when(F.size(known) > 0, done).otherwise(text)
+
+
+def _holds_span(outer: Column, inner: Column) -> Column:
+    return (outer["start"] <= inner["start"]) & (outer["end"] >= inner["end"]) & (outer != inner)
+
+
 def _without_ends(token: Column) -> Column:
     value = F.regexp_replace(token["value"], ENDS, "")
     return F.struct(

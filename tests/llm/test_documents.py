@@ -159,6 +159,21 @@ def test_identifiers_are_learned_from_context_and_masked(table, prose):
     assert "contact: <EMAIL> thanks" in out[3].text and len(out) == 33 and out[3].key == "k"
 
 
+def test_identifiers_of_any_form_are_learned(table):
+    """All names and numbers are invented."""
+    name = lambda i: "".join(chr(97 + i // k % 26) for k in (1, 26)) + "lee"
+    rows = [(i, f"write to {name(i)}@mail.example.com today") for i in range(30)]
+    rows += [(100 + i, f"please ring +1 (743) 555-{3800 + i} tonight") for i in range(30)]
+    new = {
+        200: ("we write to GB82 WEST 1234 5698 7654 32 often", "we write to <OTHER> often"), 201: ("they ring x7 at noon", "they ring <OTHER> at noon"),
+        202: (f"they ring {'k9' * 40}, always", "they ring <OTHER>, always"), 203: ("page 12 of 30", "page 12 of 30"),
+        204: ("or +1 (843)\n555-4081 then", "or <OTHER> then"),
+        205: ("des +1 (826) 555-4081 190.137.223.204 du", "des <OTHER> <IP> du"),
+    }
+    out = {r.doc_id: r.text for r in personal_data.mask_personal_data(table(rows + [(i, t) for i, (t, _) in new.items()])).collect()}
+    assert {i: out[i] for i in new} == {i: masked for i, (_, masked) in new.items()}
+
+
 def test_packing_places_every_token_once(spark, prose):
     lengths = {1: 9000, 2: 4096, 3: 1, 4: 0, 5: None, **{i: i * 7 % 700 + 1 for i in range(6, 300)}}
     docs = spark.createDataFrame([(i, n, "x") for i, n in lengths.items()], "doc_id bigint, size bigint, piece string")
