@@ -1,0 +1,28 @@
+"""Joining rows to figures of their key when one key may hold a large share of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Keys with at least one row in so many are joined without a shuffle; there cannot be more such keys than this.
+SHARE = 1000
+
+
+def join_figures(rows: DataFrame, figures: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` with the columns of ``figures``, which has one row for each ``key`` of ``rows``; NULL is a key too.
+
+    ``count`` names the column with the key's number of rows; it is left out. Rows of
+    frequent keys stay where they are and meet a broadcast of at most ``SHARE``
+    figures; only the others, of which no key has many, are shuffled. ``rows``
+    is read twice and should be a stored table.
+    """
+    total = figures.agg(F.sum(count)).first()[0] or 0
+    renamed = figures.withColumnRenamed(key, "_key")
+    frequent = F.broadcast(renamed.filter(F.col(count) * SHARE >= total).drop(count))
+    others = renamed.filter(F.col(count) * SHARE < total).drop(count)
+    same = rows[key].eqNullSafe(F.col("_key"))
+    return (
+        rows.join(frequent, same).drop("_key")
+        .unionByName(rows.join(frequent.select("_key"), same, "left_anti").join(others, same).drop("_key"))
+    )

@@ -7,13 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import packing, personal_data, quality_rules, shingle_join, url_rules, warc, weighted_samples
+from revline.llm import (
+    lexical_search, packing, personal_data, quality_rules, shingle_join, url_rules, vector_codes, warc, weighted_samples,
+)
 from revline.llm.bpe import BpeColumns
 from revline.llm.fuzzy_lines import drop_repeated_lines
+from revline.llm.hot_keys import join_figures
 from revline.llm.html_text import extract_main_text
+from revline.llm.storage import stored
+from revline.llm.token_counts import piece_count
 from revline.session import run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+#: Tokens that a model reads at once.
+CONTEXT = 4096
 SITE_RULES = [
     ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
 ]
@@ -23,8 +31,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _vocabulary(path: str | None) -> str:
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def _vocabulary(path: str | None, default: str = VOCABULARY) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -108,3 +116,30 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding in hexadecimal, its error, the error of its label, and a digest of the codebooks."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    if codebooks is None:
+        return spark.createDataFrame([], "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string")
+    codes = vector_codes.encode_vectors(vectors, codebooks).select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    codes = stored(codes, "vector_codes")
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return join_figures(codes, errors, "label", "n").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a model's context."""
+    docs = _table(spark, data_dir, "documents")
+    n_tokens = piece_count(spark, _vocabulary(model, PIECE_MODEL), F.col("text"))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest in wording to each benchmark item; see ``lexical_search.search``."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
