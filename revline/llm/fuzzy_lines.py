@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revline.llm.similar_sets import min_hash_bands, similar_links
+from revline.llm.similar_sets import PACKED, bucket_bits, min_hash_bands, pack_keys, root_of, similar_links
 from revline.llm.components import connected_components
+from revline.llm.joins import join_figures, split_by_match
 from revline.llm.storage import stored
 
 RUN = 7  #: characters of a shingle
 BANDS, ROWS = 25, 4
 PERCENT = 80
-PART_CHARS = 1_000_000
+#: Characters whose hashes are held at once; few enough for a processor's cache.
+PART_CHARS = 100_000
 NO_SHINGLE = np.uint32(2**32 - 1)
 
 
@@ -42,45 +45,88 @@ def line_set(line: str) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``line, key`` for every band of each distinct line of a batch of ``line, text``."""
+def line_keys(lines: list[str]) -> Iterator[np.ndarray]:
+    """Band keys (lines x bands) of consecutive lines, a part at a time."""
+    at = 0
+    while at < len(lines):
+        end, size = at, 0
+        while end < len(lines) and (end == at or size + len(lines[end]) < PART_CHARS):
+            size += len(lines[end])
+            end += 1
+        part, at = lines[at:end], end
+        sizes = np.fromiter(map(len, part), np.int64, len(part))
+        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        hashes = character_hashes("".join(part))
+        # windows that run into the next line are none of this line's, but for the one of a short line
+        for back in range(1, RUN):
+            hashes[(starts + sizes - back)[sizes > back]] = NO_SHINGLE
+        short = np.flatnonzero(sizes < RUN)
+        hashes[starts[short]] = [character_hashes(part[i])[0] for i in short]
+        yield min_hash_bands(hashes, starts, BANDS, ROWS)
+
+
+def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes and band keys of the distinct lines of each batch of ``node, text``."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         first = np.sort(np.unique(ids, return_index=True)[1])
-        ids, lines = ids[first], batch.column(1).take(pa.array(first)).to_pylist()
-        at = 0
-        while at < len(lines):
-            end, size = at, 0
-            while end < len(lines) and (end == at or size + len(lines[end]) < PART_CHARS):
-                size += len(lines[end])
-                end += 1
-            part = lines[at:end]
-            sizes = np.fromiter(map(len, part), np.int64, len(part))
-            starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-            hashes = character_hashes("".join(part))
-            # windows that run into the next line are none of this line's, but for the one of a short line
-            for back in range(1, RUN):
-                hashes[(starts + sizes - back)[sizes > back]] = NO_SHINGLE
-            short = np.flatnonzero(sizes < RUN)
-            hashes[starts[short]] = [character_hashes(part[i])[0] for i in short]
-            keys = min_hash_bands(hashes, starts, BANDS, ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[at:end], BANDS)), pa.array(keys.ravel())], ["node", "key"])
-            at = end
+        ids, at = ids[first], 0
+        for keys in line_keys(batch.column(1).take(pa.array(first)).to_pylist()):
+            yield ids[at : at + len(keys)], keys
+            at += len(keys)
+
+
+def link_lines(lines: list[str], side: np.ndarray | None = None, percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect all lines joined by chains of similar pairs; with ``side``, of pairs across the two sides.
+
+    Only lines that share a band key are compared, and only while nothing connects them yet. Lines of
+    a large cluster are mostly joined by chance, and so few of their pairs share a key.
+    """
+    keys = np.concatenate(list(line_keys(lines))).ravel()
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], order // BANDS
+    edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+    parent, links, tried = list(range(len(lines))), [], set()
+    set_of = lru_cache(maxsize=None)(lambda i: line_set(lines[i]))
+
+    def similar(i: int, j: int) -> bool:
+        if (i, j) in tried or (side is not None and side[i] == side[j]):
+            return False
+        tried.add((i, j))
+        a, b = set_of(i), set_of(j)
+        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+            return False
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+    for k in np.flatnonzero(np.diff(edges) > 1).tolist():
+        joined: dict[int, list[int]] = {}  # earlier lines under this key, by what connects them
+        for i in owners[edges[k] : edges[k + 1]].tolist():
+            own = joined.pop(root_of(parent, i), [])
+            for root in list(joined):
+                j = next((j for j in joined[root] if similar(j, i)), None)
+                if j is not None:
+                    links.append((j, i))
+                    parent[root] = root_of(parent, i)
+                    own += joined.pop(root)
+            joined[root_of(parent, i)] = [*own, i]
+    return links
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_components(lines: DataFrame) -> DataFrame:
-    """``node, root`` of lines that are similar to another one; ``lines`` has ``node`` and ``text``.
+def line_components(lines: DataFrame, n_lines: int) -> DataFrame:
+    """``node, root`` of lines that are similar to another one; ``lines`` has ``node`` and ``text`` and about ``n_lines`` rows.
 
     Lines link when their character shingles have a Jaccard similarity of 0.8 or
     more. 25 bands of 4 MinHash values miss one pair in 500,000 at 0.8 and fewer than one in
     10^11 at 0.9.
     """
-    keys = stored(lines.mapInArrow(_band_keys, "node bigint, key bigint"), "line_keys")
-    return connected_components(similar_links(lines, keys, line_set, PERCENT))
+    bits = bucket_bits(n_lines * BANDS)
+    packed = lines.mapInArrow(lambda batches: pack_keys(_band_keys(batches), bits), PACKED)
+    return connected_components(similar_links(lines, packed, bits, link_lines))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -96,15 +142,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     document = F.struct(F.col("doc_id"), F.xxhash64("text").alias("hash"))
     lines = docs.filter("doc_id is not null").select(document.alias("doc"), F.posexplode(_lines(F.col("text"))).alias("at", "text"))
     lines = lines.filter(F.col("text").rlike(r"[^\s]")).withColumn("node", F.xxhash64("text"))
-    similar = line_components(lines.select("node", "text"))
-    places = lines.select("node", "doc", "at").join(similar, "node", "left").select(F.coalesce("root", "node").alias("root"), "doc", "at")
-    places = stored(places, "line_places")
-    first = places.groupBy("root").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    repeated = places.join(first, "root").filter(F.struct("doc", "at") != F.col("first"))
-    dropped = repeated.groupBy("doc").agg(F.collect_list("at").alias("dropped"))
-    dropped = dropped.select(F.col("doc.doc_id").alias("_doc_id"), F.col("doc.hash").alias("_hash"), "dropped")
+    places = stored(lines.select("node", "doc", "at"), "line_places")
+    similar = line_components(lines.select("node", "text"), places.count())
+    # figures of equal lines first: they are few, and a line that many documents share is counted where it is
+    equal = places.groupBy("node").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
+    equal = stored(equal.join(similar, "node", "left").withColumn("root", F.coalesce("root", "node")), "equal_lines")
+    groups = equal.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).filter("total > 1")
+    repeated = join_figures(places, equal.join(groups, "root").select("node", "kept", "n"), "node", "n")
+    dropped = repeated.filter(F.struct("doc", "at") != F.col("kept")).groupBy("doc").agg(F.collect_list("at").alias("dropped"))
+    dropped = stored(dropped.select(F.col("doc.doc_id").alias("_doc_id"), F.col("doc.hash").alias("_hash"), "dropped"), "dropped_lines")
     own = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = own.join(dropped, (F.col("row.doc_id") == F.col("_doc_id")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
+    touched, whole = split_by_match(own, F.col("row.doc_id").cast("bigint"), F.col("_doc_id").cast("bigint"), dropped)
+    joined = touched.join(dropped, (F.col("row.doc_id") == F.col("_doc_id")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
+
     # each array of one element is a name for its value: without it, Spark splits the text again for every line
     def without(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -115,5 +165,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     out = joined.select("row", "dropped", F.explode(text).alias("_text"))
     out = out.filter(F.col("dropped").isNull() | F.col("_text").rlike(r"[^\s]"))
+    out = whole.select("row", F.col("row.text").alias("_text")).unionByName(out.select("row", "_text"))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}
     return out.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])

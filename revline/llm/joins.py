@@ -1,12 +1,14 @@
-"""Joining rows to figures of their key when one key may hold a large share of all rows."""
+"""Joins that move few rows: for keys that hold a large share of all rows, and for keys that few rows have."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Keys with at least one row in so many are joined without a shuffle; there cannot be more such keys than this.
 SHARE = 1000
+#: Keys are told apart roughly by so many slots; the slots in use are broadcast, so there cannot be more rows than this.
+SLOTS = 2**21
 
 
 def join_figures(rows: DataFrame, figures: DataFrame, key: str, count: str) -> DataFrame:
@@ -26,3 +28,14 @@ def join_figures(rows: DataFrame, figures: DataFrame, key: str, count: str) -> D
         rows.join(frequent, same).drop("_key")
         .unionByName(rows.join(frequent.select("_key"), same, "left_anti").join(others, same).drop("_key"))
     )
+
+
+def split_by_match(rows: DataFrame, key: Column, keys: Column, of: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among the ``keys`` of another table, and those whose key is not.
+
+    A first sieve before a join: wide rows without a partner need not be shuffled. It
+    compares slots of hashes, so some rows without a partner pass; with far more keys than slots, all do.
+    """
+    used = F.broadcast(of.select(F.pmod(F.xxhash64(keys), F.lit(SLOTS)).alias("_slot")).distinct())
+    same = F.pmod(F.xxhash64(key), F.lit(SLOTS)) == F.col("_slot")
+    return rows.join(used, same, "left_semi"), rows.join(used, same, "left_anti")

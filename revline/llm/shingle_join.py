@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revline.llm.components import connected_components
-from revline.llm.similar_sets import min_hash_bands, similar_links
+from revline.llm.joins import join_figures
+from revline.llm.similar_sets import PACKED, bucket_bits, link_texts, min_hash_bands, pack_keys, similar_links
 from revline.llm.storage import stored
 
 BANDS, ROWS = 32, 5
@@ -50,13 +51,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             if full := np.flatnonzero(sizes).tolist():
                 hashes = (np.concatenate([sets[i] for i in full]) >> np.uint64(20)).astype(np.uint32)
                 starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
-                for i, row in zip(full, min_hash_bands(hashes, starts, BANDS, ROWS)):
+                for i, row in zip(full, min_hash_bands(hashes, starts, BANDS, ROWS).view(np.int64)):
                     keys[i] = row
             same = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             columns = [batch.column(0), pa.array(sizes), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "keys"])
 
 
+def _stored_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        yield batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
 
@@ -74,12 +80,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sketches = stored(
         docs.mapInArrow(partial(_sketch, words=words), "doc_id bigint, n_shingles bigint, same binary, keys array<bigint>"), "sketches"
     )
-    classes = sketches.filter("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node"))
-    of_class = sketches.join(classes, "same", "left").select("doc_id", "n_shingles", "node", "keys")
-    of_class = stored(of_class.withColumn("keys", F.expr("if(doc_id = node, keys, null)")), "classes")
-    keys = of_class.select(F.col("node"), F.explode("keys").alias("key"))
+    figures = sketches.groupBy("same").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    of_class = join_figures(sketches.select("doc_id", "n_shingles", "same"), figures, "same", "n")
+    # documents without words are no copies of one another
+    of_class = stored(of_class.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0, node, null)").alias("node")), "classes")
+    first = of_class.filter("doc_id = node").select("node").distinct()
+    bits = bucket_bits(first.count() * BANDS)
+    packed = sketches.join(first, sketches.doc_id == first.node, "left_semi").filter("n_shingles > 0").select("doc_id", "keys")
+    packed = packed.mapInArrow(lambda batches: pack_keys(_stored_keys(batches), bits), PACKED)
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").alias("node"), "text")
-    links = similar_links(texts, keys, partial(shingles, words=words), percent)
+    links = similar_links(texts, packed, bits, partial(link_texts, as_set=partial(shingles, words=words), percent=percent))
     same = of_class.filter("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.unionByName(same))
     return of_class.join(found, of_class.doc_id == found.node, "left").select(

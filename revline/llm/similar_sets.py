@@ -20,16 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revline.llm.components import connected_components
+from revline.llm.joins import split_by_match
 from revline.llm.storage import stored
 
 GROUPS = 32
 FANOUT = 16
 #: Code points of text in one block of a cluster.
 BLOCK_CHARS = 8_000_000
+#: Band keys of one bucket are sorted together. Within it 32 bits tell them apart: chance ties
+#: are then as rare as one in 10,000 keys at any scale, and exact comparison rejects them.
+BUCKET_KEYS = 2**19
+#: Buckets read by one task, and band keys that a task gathers before it deals them out.
+TASK_BUCKETS = 8
+GATHERED_KEYS = 2_000_000
+PACKED = "bucket int, tied boolean, block binary"
 
 
 def min_hash_bands(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Band keys (sets x bands, int64) of consecutive sets of 32-bit hashes that begin at ``starts``."""
+    """Band keys (sets x bands) of consecutive sets of 32-bit hashes that begin at ``starts``."""
     draw = np.random.default_rng(20)
     factors = draw.integers(1, 2**32, bands * rows, dtype=np.uint32) | np.uint32(1)
     shifts = draw.integers(0, 2**32, bands * rows, dtype=np.uint32)
@@ -43,7 +51,7 @@ def min_hash_bands(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int
             key = (key ^ np.minimum.reduceat(scratch, starts)) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
         keys[:, band] = key
-    return keys.view(np.int64)
+    return keys
 
 
 class CountTree:
@@ -70,7 +78,7 @@ class CountTree:
         return at, bound
 
 
-def _root(parent: list[int], i: int) -> int:
+def root_of(parent: list[int], i: int) -> int:
     while parent[i] != i:
         parent[i] = i = parent[parent[i]]
     return i
@@ -96,25 +104,87 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
         if side is not None:
             fits &= side[found] != side[i]
         for j in found[fits][np.argsort(-bound[fits], kind="stable")].tolist():
-            if _root(parent, i) == _root(parent, j):
+            if root_of(parent, i) == root_of(parent, j):
                 continue
             shared = len(np.intersect1d(own, sets[j], assume_unique=True))
             if 100 * shared >= percent * (len(own) + len(sets[j]) - shared):
-                parent[_root(parent, i)] = _root(parent, j)
+                parent[root_of(parent, i)] = root_of(parent, j)
                 links.append((order[i], order[j]))
     return links
 
 
-def candidate_clusters(keys: DataFrame) -> DataFrame:
-    """``node, root`` of texts that chains of shared band keys connect; ``keys`` has ``node, key``.
+def bucket_bits(n_keys: int) -> int:
+    """How many leading bits of a key name its bucket, so that a bucket holds about ``BUCKET_KEYS`` of ``n_keys``."""
+    return max(0, n_keys // BUCKET_KEYS).bit_length()
 
-    Every text is tied to the smallest one under each of its keys, which is
-    aggregated before the shuffle, so a key that many texts share yields one row
-    for each of them and no pairs.
+
+def _ties(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key of a sorted list begins, and the distinct pairs that tie the other nodes of a key to its first."""
+    new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+    heads = nodes[np.flatnonzero(new)][np.cumsum(new) - 1]
+    tied, heads = nodes[heads != nodes], heads[heads != nodes]
+    order = np.lexsort((heads, tied))
+    pairs = np.stack([tied[order], heads[order]], axis=1)
+    return new, pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(axis=1)][: len(pairs)]]
+
+
+def pack_keys(found: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> Iterator[pa.RecordBatch]:
+    """Nodes (int64) and their band keys, dealt into buckets: rows of ``PACKED``.
+
+    Millions of keys travel as few blocks of bytes. Nodes that share a key within a task are tied here, and only one of them
+    goes on under that key, so a key that many texts share stays small.
+    """
+    nodes: list[np.ndarray] = []
+    keys: list[np.ndarray] = []
+    for own, bands in found:
+        nodes.append(np.repeat(own, bands.shape[1]))
+        keys.append(bands.ravel())
+        if sum(map(len, keys)) >= GATHERED_KEYS:
+            yield _deal(np.concatenate(nodes), np.concatenate(keys), bits)
+            nodes, keys = [], []
+    if keys:
+        yield _deal(np.concatenate(nodes), np.concatenate(keys), bits)
+
+
+def _deal(nodes: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
+    order = np.argsort(keys, kind="stable")
+    nodes, keys = nodes[order], keys[order]
+    new, ties = _ties(keys, nodes)
+    nodes, keys = nodes[new], keys[new]
+    buckets = (keys >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int32)
+    short = (keys >> np.uint64(32 - bits)).astype(np.uint32)
+    edges = np.r_[np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]][: len(buckets)]), len(buckets)].tolist()
+    blocks = [short[a:b].tobytes() + nodes[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    columns = [[*buckets[edges[:-1]].tolist(), len(ties) % 2**bits], [False] * len(blocks) + [True], [*blocks, ties.tobytes()]]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.binary()))], ["bucket", "tied", "block"])
+
+
+def _tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a, b`` for nodes that share a key; rows of ``PACKED`` arrive bucket by bucket."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, own in groupby(rows, itemgetter(0)):
+        found, short, nodes = [np.empty((0, 2), np.int64)], [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for _, tied, block in own:
+            if tied:
+                found.append(np.frombuffer(block, np.int64).reshape(-1, 2))
+            else:
+                n = len(block) // 12
+                short.append(np.frombuffer(block, np.uint32, n))
+                nodes.append(np.frombuffer(block[4 * n :], np.int64))
+        keys = np.concatenate(short)
+        order = np.argsort(keys, kind="stable")
+        pairs = np.concatenate([*found, _ties(keys[order], np.concatenate(nodes)[order])[1]])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def candidate_clusters(packed: DataFrame, bits: int) -> DataFrame:
+    """``node, root`` of texts that chains of shared band keys connect; ``packed`` comes from ``pack_keys``.
+
+    Keys are shuffled once, and what leaves a bucket is one tie for each text and key it shares, never pairs.
     """
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    tied = keys.join(heads.filter("head < last").select("key", "head"), "key").filter("node <> head")
-    return connected_components(tied.select(F.col("node").alias("a"), F.col("head").alias("b")))
+    tasks = 1 + 2**bits // TASK_BUCKETS
+    ties = packed.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_tie_buckets, "a bigint, b bigint")
+    return connected_components(ties)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -123,15 +193,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in whole.slice(at, 500).columns))
 
 
-def _compare(
-    batches: Iterator[pa.RecordBatch], as_set: Callable[[str], np.ndarray], percent: int
-) -> Iterator[pa.RecordBatch]:
+#: Links that connect all similar texts of a block, or of two, if the second argument gives the side of each text.
+Linker = Callable[[list[str], np.ndarray | None], list[tuple[int, int]]]
+
+
+def link_texts(texts: list[str], side: np.ndarray | None, as_set: Callable[[str], np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """``link_sets`` over texts that ``as_set`` turns into sets."""
+    return link_sets([as_set(t) for t in texts], percent, side)
+
+
+def _compare(batches: Iterator[pa.RecordBatch], link: Linker) -> Iterator[pa.RecordBatch]:
     """Links within each pair of blocks; rows of ``root, low, high, node, own, text`` arrive in that order."""
     found: list[tuple[int, int]] = []
     for (_, low, high), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-        nodes, sides, sets = zip(*((node, own, as_set(text)) for *_, node, own, text in rows))
-        links = link_sets(list(sets), percent, np.array(sides) if low != high else None)
-        found += [(nodes[i], nodes[j]) for i, j in links]
+        nodes, sides, texts = zip(*((node, own, text) for *_, node, own, text in rows))
+        found += [(nodes[i], nodes[j]) for i, j in link(list(texts), np.array(sides) if low != high else None)]
         if len(found) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
             found = []
@@ -139,15 +215,18 @@ def _compare(
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
 
-def similar_links(texts: DataFrame, keys: DataFrame, as_set: Callable[[str], np.ndarray], percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all similar texts; ``texts`` has ``node`` and ``text``, repeated rows count once.
+def similar_links(texts: DataFrame, packed: DataFrame, bits: int, link: Linker) -> DataFrame:
+    """Links ``a, b`` that connect all texts that ``link`` finds similar; ``texts`` has ``node`` and ``text``, repeated rows count once.
+
+    Only texts that share a band key with another one are shuffled and compared.
 
     A cluster larger than one block is dealt into several, and each pair of
     blocks is compared on its own. Tasks read the pairs one after the other, so
     they hold two blocks at most, however many small clusters they are given.
     """
-    clusters = stored(candidate_clusters(keys), "clusters")
-    members = texts.join(clusters, "node").select("node", "root", "text").distinct()
+    clusters = stored(candidate_clusters(packed, bits), "clusters")
+    tied, _ = split_by_match(texts, F.col("node"), F.col("node"), clusters)
+    members = tied.join(clusters, "node").select("node", "root", "text").distinct()
     members = stored(members.withColumn("size", F.length("text")), "members")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("n"))
     dealt = members.drop("size").join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.greatest("n", F.lit(1))).cast("int"))
@@ -157,4 +236,4 @@ def similar_links(texts: DataFrame, keys: DataFrame, as_set: Callable[[str], np.
     )
     pair = ["root", "low", "high"]
     met = met.repartition(*pair).sortWithinPartitions(*pair, "node")
-    return met.mapInArrow(partial(_compare, as_set=as_set, percent=percent), "a bigint, b bigint")
+    return met.mapInArrow(partial(_compare, link=link), "a bigint, b bigint")

@@ -6,6 +6,7 @@ import random
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -99,9 +100,9 @@ def test_lines_at_the_threshold_share_a_band():
         lines += [f"{start}A{text(9)}", f"{start}B{text(9)}"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(2 * n)), pa.array(lines)], ["node", "text"])
     keys = [set() for _ in lines]
-    for found in fuzzy_lines._band_keys(iter([batch])):
-        for node, key in zip(*(c.to_pylist() for c in found.columns)):
-            keys[node].add(key)
+    for nodes, found in fuzzy_lines._band_keys(iter([batch])):
+        for node, own in zip(nodes.tolist(), found.tolist()):
+            keys[node].update(own)
     assert all(keys[i] & keys[i + 1] for i in range(0, 2 * n, 2))
 
 
@@ -162,3 +163,24 @@ def test_mined_rules_carry_over_to_unseen_urls(spark):
     got = url_rules.judge_urls(pages, [], rules)
     right = got.filter((F.col("verdict") == "block") == (F.col("page_id") % 3 == 0)).count()
     assert right >= 0.95 * 300
+
+
+def test_lines_link_as_comparing_all_pairs_does(table, prose):
+    """Close copies, chains that link through others, and junk whose lines share shingles but are not similar."""
+    draw = random.Random(9)
+    lines = [" ".join(w + draw.choice(["***", "###"]) for w in draw.choices("river stone mill light".split(), k=12)) for _ in range(150)]
+    for family in range(6):
+        words = prose(family, 25).split()
+        for copy in range(9):
+            words[copy * 2] = f"new{copy}"
+            lines.append(" ".join(words))
+    sets = [{t[i : i + 7] for i in range(len(t) - 6)} for t in lines]
+    pairs = [(i, j) for i in range(len(lines)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want = roots(range(len(lines)), pairs)
+    assert 150 < len(set(want.values())) < len(lines)
+    assert roots(range(len(lines)), fuzzy_lines.link_lines(lines)) == want
+    side = np.array([i % 2 for i in range(len(lines))])
+    across = [(i, j) for i, j in pairs if side[i] != side[j]]
+    assert roots(range(len(lines)), fuzzy_lines.link_lines(lines, side)) == roots(range(len(lines)), across)
+    kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(table(enumerate(lines))).collect()}
+    assert kept == set(want.values())

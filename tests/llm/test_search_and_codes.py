@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from revline.llm import lexical_search, vector_codes
-from revline.llm.hot_keys import join_figures
+from revline.llm.joins import join_figures
 from revline.llm.recent import Recent
 from revline.llm.token_counts import PieceCounter, piece_count
 
