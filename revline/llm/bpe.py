@@ -4,7 +4,7 @@ A word is first cut greedily into the longest vocabulary tokens. That cut is the
 true BPE result exactly if no two neighbouring tokens would have merged across
 their seam, which one vectorised check settles for all neighbours of a batch.
 Only words that fail it are merged step by step. Words repeat, so each worker
-keeps what it has encoded up to a fixed number of words.
+remembers a fixed number of those it met last.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
+from revline.llm.recent import Recent
+
 #: How byte-level tokenizers split text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Where a text has no white space but these two characters, each run of others, with the white space
@@ -31,6 +33,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 OTHER_SPACE = re.compile(r"[^\S \n]")
 UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 KEPT_UNITS = 150_000
+#: Longer units are encoded anew each time, so that memory stays bounded.
+LONG_UNIT = 256
 #: Texts whose new units are learned together.
 PART_TEXTS = 200
 #: Words of at most so many bytes are merged together.
@@ -100,7 +104,7 @@ class ByteBpe(ByteVocabulary):
         self.id_of_byte = np.array([self.id_of[bytes([b])] for b in range(256)])
         self._build_trie()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known = self._special_units()
+        self.known = Recent(KEPT_UNITS)
 
     def first_seam_merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of the first merge across the seam between tokens ``a`` and ``b``; ``NEVER`` if they stay apart.
@@ -242,40 +246,53 @@ class ByteBpe(ByteVocabulary):
         stops = (np.cumsum(np.bincount(word_of, minlength=len(words))) * 4).tolist()
         return [cut[a:b] for a, b in zip([0, *stops], stops)]
 
-    def _special_units(self) -> dict[str, bytes]:
-        return {token: array("i", [i]).tobytes() for token, i in self.special.items()}
-
-    def learn(self, units: list[str]) -> None:
-        """Encode ``units`` and keep their ids."""
+    def encode_units(self, units: list[str]) -> list[bytes]:
+        """Token ids of each unit as 32-bit integers; a unit is one word, several, or a special token."""
+        ids_of = {token: np.int32(i).tobytes() for token, i in self.special.items()}
         # most units are letters after at most one space, which is one word
-        plain = {u for u in units if (u[1:] if u[0] == " " else u).isalpha()}
-        others = {u: WORDS.findall(u) for u in units if u not in plain}
-        new = list(plain.union(*others.values()))
-        ids_of = dict(zip(new, self.encode_words(new)))
-        self.known.update((u, ids_of[u]) for u in plain)
-        self.known.update((u, b"".join(map(ids_of.__getitem__, parts))) for u, parts in others.items())
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        words = [[u] if u in ids_of or (u[1:] if u[0] == " " else u).isalpha() else WORDS.findall(u) for u in units]
+        if new := list(set().union(*words).difference(ids_of)):
+            ids_of.update(zip(new, self.encode_words(new)))
+        return [b"".join(map(ids_of.__getitem__, own)) for own in words]
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; strings of special tokens become those tokens."""
-        out: list[np.ndarray] = []
         for at in range(0, len(texts), PART_TEXTS):
-            out += self._encode_part(texts[at : at + PART_TEXTS])
-        return out
+            yield from self._encode_part(texts[at : at + PART_TEXTS])
 
     def _encode_part(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KEPT_UNITS:
-            self.known = self._special_units()
         rows = []
         for text in texts:
             parts = self.split_special.split(text) if self.split_special else [text]
             units: list[str] = []
             for k, part in enumerate(parts):
-                # the odd parts are special tokens, which are known from the start
+                # the odd parts are special tokens
                 units += [part] if k % 2 else (WORDS if OTHER_SPACE.search(part) else UNITS).findall(part)
             rows.append(units)
-        if new := set().union(*rows).difference(self.known):
-            self.learn(list(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in rows]
+        wanted = set().union(*rows)
+        self.known.ensure(wanted, self.encode_units)
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in rows]
+        for unit in wanted:
+            if len(unit) > LONG_UNIT:
+                del self.known[unit]
+        return out
+
+
+class TokenCounter:
+    """Only the number of tokens, from the tiktoken library."""
+
+    def __init__(self, definition: bytes):
+        vocabulary = ByteVocabulary(definition)
+        special = set(vocabulary.special.values())
+        ranks = {token: i for i, token in enumerate(vocabulary.bytes_of) if i not in special}
+        self.definition = definition
+        self.library = tiktoken.Encoding("own", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
+
+    def count(self, text: str) -> int:
+        try:
+            return len(self.library.encode(text, allowed_special="all"))
+        except ValueError:  # the library's word pattern gives up on white space of very great length
+            return len(next(_model(self.definition).encode_all([text])))
 
 
 @lru_cache(maxsize=2)
@@ -288,6 +305,11 @@ def _vocabulary(definition: bytes) -> ByteVocabulary:
     return ByteVocabulary(definition)
 
 
+@lru_cache(maxsize=2)
+def _counter(definition: bytes) -> TokenCounter:
+    return TokenCounter(definition)
+
+
 class BpeColumns:
     """Column functions over texts and token ids for the vocabulary file at ``path``.
 
@@ -302,7 +324,7 @@ class BpeColumns:
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             model = _model(definition.value)
             for texts in batches:
-                yield pd.Series(model.encode_all(texts.fillna("").tolist()), index=texts.index, dtype=object)
+                yield pd.Series(list(model.encode_all(texts.fillna("").tolist())), index=texts.index, dtype=object)
 
         @F.pandas_udf(StringType())
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -312,11 +334,22 @@ class BpeColumns:
 
         @F.pandas_udf(LongType())
         def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            counter = _counter(definition.value)
+            for texts in batches:
+                yield pd.Series([counter.count(t) for t in texts.fillna("")], index=texts.index, dtype="int64")
+
+        @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = _model(definition.value)
+            decimal = list(map(str, range(len(model.bytes_of))))
             for texts in batches:
-                yield pd.Series([len(ids) for ids in model.encode_all(texts.fillna("").tolist())], index=texts.index, dtype="int64")
+                rows = []
+                for ids in model.encode_all(texts.fillna("").tolist()):
+                    listed = ",".join(map(decimal.__getitem__, ids.tolist()))
+                    rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(model.decode(ids).encode()).hexdigest()))
+                yield pd.DataFrame(rows, texts.index, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-        self._encode, self._decode, self._count = encode, decode, count
+        self._encode, self._decode, self._count, self._round_trip = encode, decode, count, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text; none for NULL or empty text."""
@@ -329,3 +362,7 @@ class BpeColumns:
     def decode(self, ids: Column) -> Column:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """What encoding and decoding a text gives: the number of tokens and digests of the ids and of the text decoded from them."""
+        return self._round_trip(text)

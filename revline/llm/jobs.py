@@ -111,11 +111,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """BPE encoding of every document: number of tokens and digests of the ids and of the text decoded from them."""
     bpe = BpeColumns(spark, _vocabulary(vocabulary))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("out"))
+    return encoded.select("doc_id", "out.*")
 
 
 def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:

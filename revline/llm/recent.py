@@ -18,7 +18,8 @@ class Recent(dict):
             self.older = dict(self)
             self.clear()
         missing = keys.difference(self)
-        known = missing.intersection(self.older)
-        self.update((k, self.older[k]) for k in known)
-        if new := list(missing - known):
+        # a set's own intersection would go through all that is held
+        known = {k: self.older[k] for k in missing if k in self.older}
+        self.update(known)
+        if new := list(missing.difference(known)):
             self.update(zip(new, compute(new)))

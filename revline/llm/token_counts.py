@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -49,7 +50,7 @@ class PieceCounter:
         # the model puts a space before every text; a line feed keeps it apart from the word
         self.before = len(self.model.encode("\n"))
         vocabulary = [p.replace(SPACE, " ") for p in pieces]
-        self.whole = {w: 1 for w, n in zip(vocabulary, self.merge(vocabulary)) if n == 1}
+        self.whole = {w for w, n in zip(vocabulary, self.merge(vocabulary)) if n == 1}
         self.merged = Recent(REMEMBERED)
 
     def merge(self, words: list[str]) -> list[int]:
@@ -62,10 +63,12 @@ class PieceCounter:
         for at in range(0, len(texts), PART_TEXTS):
             rows = [WORDS.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts[at : at + PART_TEXTS]]
             others = set().union(*rows).difference(self.whole)
-            long = [w for w in others if len(w) > LONG_WORD]
-            self.merged.ensure(others.difference(long), self.merge)
-            counts = self.whole | {w: self.merged[w] for w in others.difference(long)} | dict(zip(long, self.merge(long)))
-            out += [sum(map(counts.__getitem__, words)) for words in rows]
+            self.merged.ensure(others, self.merge)
+            # words of the vocabulary count 1
+            out += [sum(map(self.merged.get, words, repeat(1))) for words in rows]
+            for word in others:
+                if len(word) > LONG_WORD:
+                    del self.merged[word]
         return out
 
 

@@ -96,11 +96,20 @@ def test_bpe_equals_the_tokenizers_library(spark, table, vocabulary, prose):
     library = Tokenizer.from_file(vocabulary)
     texts = [*ODD_TEXTS, prose(3, 200), "aaaab" * 500, " " * 900, "I'm  it's\r\n\r\n 12½ <|endoftext|>x", "\x85\u3000中文 ñandú", "ababab" * 9]
     bpe = BpeColumns(spark, vocabulary)
-    encoded = table(list(enumerate(texts))).select("doc_id", bpe.encode(F.col("text")).alias("ids"), bpe.count(F.col("text")).alias("n"))
+    encoded = table(list(enumerate(texts))).select("doc_id", bpe.encode(F.col("text")).alias("ids"), bpe.count(F.col("text")).alias("n"), bpe.round_trip(F.col("text")).alias("r"))
     for row in encoded.withColumn("text", bpe.decode(F.col("ids"))).collect():
         want = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == want and row.n == len(want)
-        assert row.text == library.decode(want, skip_special_tokens=False)
+        decoded = library.decode(want, skip_special_tokens=False)
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, want)), decoded)]
+        assert row.text == decoded and tuple(row.r) == (len(want), *digests)
+
+
+def test_token_count_of_very_long_white_space(spark, table, vocabulary):
+    texts = ["a" + " " * 100_000 + "b", "\n" * 100_000]
+    bpe = BpeColumns(spark, vocabulary)
+    got = table(list(enumerate(texts))).select(bpe.count(F.col("text")), F.size(bpe.encode(F.col("text")))).collect()
+    assert all(a == b for a, b in got) and len(got) == 2
 
 
 def test_seam_check_agrees_with_exact_merging(vocabulary):
