@@ -165,7 +165,7 @@ def _place(groups: np.ndarray) -> np.ndarray:
 def _search_block(docs: DataFrame, items: dict[int, set[bytes]], top: int) -> DataFrame:
     id_of = {t: i for i, t in enumerate(sorted(set().union(*items.values())))}
     if not id_of:
-        return docs.sparkSession.createDataFrame([], "item_id bigint, doc_id bigint, score bigint")
+        return docs.sparkSession.createDataFrame([], "item_id bigint, rank int, doc_id bigint, score bigint")
     items_of: list[list[int]] = [[] for _ in id_of]
     for i, own in enumerate(items.values()):
         for term in own:
@@ -177,8 +177,10 @@ def _search_block(docs: DataFrame, items: dict[int, set[bytes]], top: int) -> Da
     weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * d + 1))) for d in df.tolist()], np.int64)
     m = F.expr(f"50 + ((50 * n * {n_docs}L) div {length or 1}L)")
     best = _best(_classes(found, m, top), weights, [np.array(i, np.int64) for i in items_of], len(items), top)
-    names = docs.sparkSession.createDataFrame([(i, item_id) for i, item_id in enumerate(items)], "item bigint, item_id bigint")
-    return best.join(F.broadcast(names), "item").select("item_id", "doc_id", "score")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
+    best = best.withColumn("rank", place).filter(F.col("rank") <= top)
+    names = docs.sparkSession.createDataFrame(list(enumerate(items)), "item bigint, item_id bigint")
+    return best.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score")
 
 
 def search(docs: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
@@ -203,5 +205,4 @@ def search(docs: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
             own.setdefault(item_id, set()).update(terms(bytes(text or b"")))
         part = _search_block(docs, own, top)
         found = part if found is None else found.unionByName(part)
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", place).filter(F.col("rank") <= top).select("item_id", "rank", "doc_id", "score")
+    return found
