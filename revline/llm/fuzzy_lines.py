@@ -20,6 +20,7 @@ BANDS, ROWS = 25, 4
 PERCENT = 80
 #: Characters whose hashes are held at once; few enough for a processor's cache.
 PART_CHARS = 100_000
+FEW = 12
 NO_SHINGLE = np.uint32(2**32 - 1)
 
 
@@ -80,12 +81,17 @@ def link_lines(lines: list[str], side: np.ndarray | None = None, percent: int =
     """Links that connect all lines joined by chains of similar pairs; with ``side``, of pairs across the two sides.
 
     Only lines that share a band key are compared, and only while nothing connects them yet. Lines of
-    a large cluster are mostly joined by chance, and so few of their pairs share a key.
+    a large cluster are mostly joined by chance, and so few of their pairs share a key. For ``FEW`` lines,
+    comparing them all takes less than finding their keys.
     """
-    keys = np.concatenate(list(line_keys(lines))).ravel()
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], order // BANDS
-    edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+    if len(lines) <= FEW:
+        groups = [range(len(lines))]
+    else:
+        keys = np.concatenate(list(line_keys(lines))).ravel()
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], order // BANDS
+        edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        groups = (owners[edges[k] : edges[k + 1]].tolist() for k in np.flatnonzero(np.diff(edges) > 1).tolist())
     parent, links, tried = list(range(len(lines))), [], set()
     set_of = lru_cache(maxsize=None)(lambda i: line_set(lines[i]))
 
@@ -99,9 +105,9 @@ def link_lines(lines: list[str], side: np.ndarray | None = None, percent: int =
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * shared >= percent * (len(a) + len(b) - shared)
 
-    for k in np.flatnonzero(np.diff(edges) > 1).tolist():
-        joined: dict[int, list[int]] = {}  # earlier lines under this key, by what connects them
-        for i in owners[edges[k] : edges[k + 1]].tolist():
+    for group in groups:
+        joined: dict[int, list[int]] = {}  # earlier lines of the group, by what connects them
+        for i in group:
             own = joined.pop(root_of(parent, i), [])
             for root in list(joined):
                 j = next((j for j in joined[root] if similar(j, i)), None)
