@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
+from revline.operators.least_topups import smallest_topups_needed as least_topups
 from revline.operators.movements import movement_versions
+from revline.operators.regimes import utilization_regimes as regimes_of
 from revline.plans import ingest, reports
 from revline.plans.inputs import load_inputs
 from revline.session import run_dir
@@ -358,3 +360,14 @@ def incremental_ledger_update(spark: SparkSession, data_dir: str, root: str | No
     """
     i = load_inputs(spark, data_dir)
     return ingest.incremental_ledger_update(spark, i.lines, i.accounts, root or run_dir(spark, "incremental"))
+
+
+def smallest_topups_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ups made against the least that would have kept each account within its limit and out of credit."""
+    i = load_inputs(spark, data_dir)
+    return least_topups(i.ledger, i.accounts)
+
+
+def utilization_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account's level of credit use changed for good, and the level before and after."""
+    return regimes_of(load_inputs(spark, data_dir).closing)
