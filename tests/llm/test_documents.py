@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,33 @@ def test_names_of_both_kinds_are_judged_by_the_text():
         assert html_text.main_text(f'<article>{body}<div class="{names}">Send <a href=x>this page</a></div></article>') == want
 
 
+BODY = "<p>Mills, stones, and rivers.</p><p>Light, water, and hills.</p>"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div id="header">My site</div><div>{BODY}</div><div class="copyright">2024 Me</div>', None),
+        (f'<article>{BODY}</article><article class="teaser"><p>Another, story.</p></article>', None),
+        (f'<div class="post"><div class="post-header"><h1>Title</h1></div>{BODY}</div>', "Title\n"),
+        (f"<p>Press <button>Play</button> to start.</p>{BODY}", "Press to start.\n"),
+        (f'<p class="social-study">A study.</p><p class="cookie-notice">We use cookies.</p>{BODY}', "A study.\n"),
+        (f'<p>See <a href="x>this</a> and <a class="y">that</a>.</p>{BODY}', "See this and that.\n"),
+        (f"<p title=\"a > b\" data-x='<b>no</b>'>Plain.</p>{BODY}", "Plain.\n"),
+    ],
+)
+def test_names_quotes_and_inline_parts(page, text):
+    assert html_text.main_text(page) == (text or "") + "Mills, stones, and rivers.\nLight, water, and hills."
+
+
+@pytest.mark.parametrize("part", ["<div>a", "<b>a", '<a "', "<a <a '", "<div><li>a", "</i><div>", "<b><p>a</p>", "<td>", "<!--", "<p class='x"])
+def test_time_grows_with_length_not_with_its_square(part):
+    page = part * (1_000_000 // len(part))
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize(
     "page, text",
     [(None, ""), ("", ""), ("plain", "plain"), ("<p>a", "a"), ("a<script>1", "a"), ("<nav>x</nav>", ""), ("<p>&lt;b&gt; &#233;</p>", "<b> é"),
