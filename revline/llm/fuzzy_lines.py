@@ -20,7 +20,8 @@ BANDS, ROWS = 25, 4
 PERCENT = 80
 #: Characters whose hashes are held at once; few enough for a processor's cache.
 PART_CHARS = 100_000
-FEW = 12
+SPREAD, HALF = np.uint64(0xBF58476D1CE4E5B9), np.uint64(31)  #: how shingles are hashed
+FEW = 12  #: lines of a cluster that are all compared
 NO_SHINGLE = np.uint32(2**32 - 1)
 
 
@@ -41,9 +42,14 @@ def line_set(line: str) -> np.ndarray:
     n = max(1, len(points) - 2 * RUN + 1)
     mixed = np.zeros(n, np.uint64)
     for i in range(RUN):
-        mixed = (mixed ^ points[i : n + i]) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(31)
-    return np.unique(mixed)
+        mixed ^= points[i : n + i]
+        mixed *= SPREAD
+        mixed ^= mixed >> HALF
+    mixed.sort()
+    first = np.empty(n, bool)
+    first[0] = True
+    np.not_equal(mixed[1:], mixed[:-1], out=first[1:])
+    return mixed[first]
 
 
 def line_keys(lines: list[str]) -> Iterator[np.ndarray]:

@@ -226,7 +226,8 @@ def similar_links(texts: DataFrame, packed: DataFrame, bits: int, link: Linker)
     """
     clusters = stored(candidate_clusters(packed, bits), "clusters")
     tied, _ = split_by_match(texts, F.col("node"), F.col("node"), clusters)
-    members = tied.join(clusters, "node").select("node", "root", "text").distinct()
+    # repeated texts are dropped where they are, before the join brings those of one node together
+    members = tied.select("node", "text").distinct().join(clusters, "node").select("node", "root", "text")
     members = stored(members.withColumn("size", F.length("text")), "members")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("n"))
     dealt = members.drop("size").join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.greatest("n", F.lit(1))).cast("int"))
