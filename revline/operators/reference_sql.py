@@ -87,111 +87,12 @@ closing AS (
 
 # Reference shape of the classification: daily transfer sums right-joined to
 # the closing rows, the previous day taken in newest-first order.
-CLASSIFY_CTES = (
-    LEDGER_CTES
-    + """,
-transfer_days AS (
-    SELECT account_id, op_date,
-           CASE WHEN count(*) = count(amount) THEN CAST(sum(amount) AS DECIMAL(18,2)) END AS transfer_total
-    FROM ledger WHERE description = 'Bonifico a Vs Favore' AND NOT is_opening
-    GROUP BY account_id, op_date
-),
-position AS (
-    SELECT c.account_id, c.op_date,
-           CASE WHEN t.account_id IS NOT NULL THEN 'Bonifico a Vs Favore' END AS description,
-           t.transfer_total, c.balance, c.utilization, c.credit_limit
-    FROM transfer_days t RIGHT JOIN closing c ON t.account_id = c.account_id AND t.op_date = c.op_date
-),
-prev AS (
-    SELECT *,
-           CASE WHEN lead(op_date) OVER d IS NULL THEN 0 ELSE lead(balance) OVER d END AS prev_balance,
-           CASE WHEN lead(op_date) OVER d IS NULL THEN 0 ELSE lead(credit_limit) OVER d END AS prev_limit
-    FROM position
-    WINDOW d AS (PARTITION BY account_id ORDER BY op_date DESC)
-),
-classified AS (
-    SELECT account_id, op_date, description, transfer_total, balance, utilization, credit_limit,
-           CAST(prev_balance AS DECIMAL(18,2)) AS prev_balance,
-           CASE WHEN prev_balance IS NULL THEN NULL
-                WHEN prev_balance > 0 THEN 'bonifici effettuati in presenza di saldo attivo'
-                WHEN prev_limit IS NULL THEN NULL
-                WHEN abs(prev_balance) < 0.75 * prev_limit THEN 'bonifici non necessari (utilizzo < 75% dell''accordato)'
-                WHEN transfer_total IS NULL OR credit_limit IS NULL THEN NULL
-                WHEN transfer_total > credit_limit THEN 'bonifici che superano il totale accordato'
-                ELSE 'corretto' END AS category,
-           CASE WHEN prev_balance IS NULL THEN NULL
-                WHEN prev_balance > 0 THEN 'SA'
-                WHEN prev_limit IS NULL THEN NULL
-                WHEN abs(prev_balance) < 0.75 * prev_limit THEN 'B < 75%'
-                WHEN transfer_total IS NULL OR credit_limit IS NULL THEN NULL
-                WHEN transfer_total > credit_limit THEN 'BSA'
-                ELSE 'C' END AS category_code
-    FROM prev WHERE description IS NOT NULL
-)"""
-)
-
-
-def _flow(name: str, literal: str) -> str:
-    return f"""{name} AS (
-    SELECT account_id, op_date,
-           CASE WHEN count(*) = count(amount) THEN CAST(sum(amount) AS DECIMAL(18,2)) END AS {name}
-    FROM ledger WHERE description = '{literal}' AND NOT is_opening GROUP BY account_id, op_date
-)"""
-
-
-FLOW_CTES = ",\n".join(
-    [
-        _flow("invoices_paid", "Pagamenti diversi"),
-        _flow("advances", "Giroconto Anticipazioni TMI"),
-        _flow("loan_payoffs", "Addebito Estinz. Finanziamento"),
-        _flow("loan_disbursements", "Accredito per liq.ne finan.to"),
-    ]
-)
-
 NORMALIZE_MOVEMENTS_SQL = f"WITH {MOVEMENTS_CTES} SELECT * FROM movements"
 
 BUILD_LEDGER_SQL = f"WITH {LEDGER_CTES} SELECT * FROM ledger"
 
 DAILY_CLOSING_SQL = f"WITH {LEDGER_CTES} SELECT * FROM closing"
 
-CLASSIFY_TRANSFERS_SQL = f"WITH {CLASSIFY_CTES} SELECT * FROM classified"
-
-PREVIOUS_CLOSING_SQL = f"""WITH {CLASSIFY_CTES}
-SELECT account_id, op_date, description, transfer_total, balance, utilization, credit_limit,
-       CAST(prev_balance AS DECIMAL(18,2)) AS prev_balance, CAST(prev_limit AS DECIMAL(18,2)) AS prev_limit
-FROM prev"""
-
-DAILY_FLOWS_SQL = f"""WITH {LEDGER_CTES}, {FLOW_CTES},
-flow_days AS (
-    SELECT account_id, op_date FROM invoices_paid UNION SELECT account_id, op_date FROM advances
-    UNION SELECT account_id, op_date FROM loan_payoffs UNION SELECT account_id, op_date FROM loan_disbursements
-)
-SELECT d.account_id, d.op_date, i.invoices_paid, a.advances, p.loan_payoffs, l.loan_disbursements
-FROM flow_days d
-LEFT JOIN invoices_paid i ON i.account_id = d.account_id AND i.op_date IS NOT DISTINCT FROM d.op_date
-LEFT JOIN advances a ON a.account_id = d.account_id AND a.op_date IS NOT DISTINCT FROM d.op_date
-LEFT JOIN loan_payoffs p ON p.account_id = d.account_id AND p.op_date IS NOT DISTINCT FROM d.op_date
-LEFT JOIN loan_disbursements l ON l.account_id = d.account_id AND l.op_date IS NOT DISTINCT FROM d.op_date"""
-
-CLASSIFICATION_WITH_FLOWS_SQL = f"""WITH {CLASSIFY_CTES}, {FLOW_CTES},
-flow_days AS (
-    SELECT account_id, op_date FROM invoices_paid UNION SELECT account_id, op_date FROM advances
-    UNION SELECT account_id, op_date FROM loan_payoffs UNION SELECT account_id, op_date FROM loan_disbursements
-),
-flows AS (
-    SELECT d.account_id, d.op_date, i.invoices_paid, a.advances, p.loan_payoffs, l.loan_disbursements
-    FROM flow_days d
-    LEFT JOIN invoices_paid i ON i.account_id = d.account_id AND i.op_date IS NOT DISTINCT FROM d.op_date
-    LEFT JOIN advances a ON a.account_id = d.account_id AND a.op_date IS NOT DISTINCT FROM d.op_date
-    LEFT JOIN loan_payoffs p ON p.account_id = d.account_id AND p.op_date IS NOT DISTINCT FROM d.op_date
-    LEFT JOIN loan_disbursements l ON l.account_id = d.account_id AND l.op_date IS NOT DISTINCT FROM d.op_date
-)
-SELECT coalesce(c.account_id, f.account_id) AS account_id,
-       CASE WHEN c.account_id IS NOT NULL THEN c.op_date ELSE f.op_date END AS op_date,
-       c.description, c.transfer_total, c.balance, c.utilization, c.credit_limit, c.prev_balance,
-       c.category, c.category_code, f.invoices_paid, f.advances, f.loan_payoffs, f.loan_disbursements
-FROM classified c FULL JOIN flows f ON c.account_id = f.account_id AND c.op_date = f.op_date"""
-
 TRANSFERS_ON_POSITIVE_BALANCE_SQL = f"""WITH {LEDGER_CTES},
 transfers AS (
     SELECT account_id, seq, op_date, value_date, description, amount, credit_limit, balance, utilization,
@@ -360,11 +261,3 @@ g AS (
 SELECT *, CASE WHEN drawn = 0 THEN 0.0 WHEN limits = 0 THEN 'inf'::DOUBLE
                ELSE CAST(drawn AS DOUBLE) / CAST(limits AS DOUBLE) END AS utilization
 FROM g"""
-
-TRANSFER_CLASS_TRANSITIONS_SQL = f"""WITH {CLASSIFY_CTES},
-pairs AS (
-    SELECT account_id, lag(category_code) OVER d AS from_code, category_code AS to_code, row_number() OVER d AS n
-    FROM classified WINDOW d AS (PARTITION BY account_id ORDER BY op_date)
-)
-SELECT account_id, from_code, to_code, count(*) AS transitions FROM pairs WHERE n > 1
-GROUP BY account_id, from_code, to_code"""

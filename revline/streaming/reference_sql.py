@@ -7,10 +7,7 @@ views under their own names.
 
 from __future__ import annotations
 
-from revline.operators.reference_sql import CLASSIFY_CTES, TRANSFERS_ON_POSITIVE_BALANCE_SQL, _dmy
-
-TRANSFER_CLASSES_SQL = f"""WITH {CLASSIFY_CTES}
-SELECT account_id, op_date, transfer_total, prev_balance, credit_limit, category_code FROM classified"""
+from revline.operators.reference_sql import TRANSFERS_ON_POSITIVE_BALANCE_SQL, _dmy
 
 POSITIVE_BALANCE_ALERTS_SQL = f"""SELECT account_id, seq, op_date, amount, lookback_date, lookback_balance
 FROM ({TRANSFERS_ON_POSITIVE_BALANCE_SQL})"""

@@ -9,7 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from golden import P, T, accounts, raw_lines
+from golden import BALANCES, P, T, accounts, raw_lines
 
 from revline import schema
 from revline.plans import jobs
@@ -83,6 +83,21 @@ def test_limit_in_force(spark, folder):
     assert [limits[1, s] for s in (1, 8, 9, 16)] == [800, 800, 1000, None] and limits[2, 1] is None
 
 
+def test_steps_of_the_ledger(spark, folder):
+    limits = {(r.account_id, r.seq): r.credit_limit for r in jobs.attach_credit_limit(spark, folder).collect()}
+    assert limits == {**{(1, s): 1000 for s in range(1, 17)}, (2, 1): None, (4, 1): 1000, (4, 2): 1000}
+    opened = jobs.add_opening_balance(spark, folder).collect()
+    assert sorted((r.account_id, r.amount, r.op_date, r.description) for r in opened if r.is_opening) == [
+        (a, 100, None, None) for a in (1, 3, 4)
+    ]
+    assert all(r.is_opening == (r.seq is None) for r in opened) and len(opened) == 19 + 3
+    balances = {(r.account_id, r.seq): r.balance for r in jobs.running_balance(spark, folder).collect()}
+    assert balances == {
+        **{(1, s): b for s, b in BALANCES.items()}, (1, 16): None, (2, 1): None, (4, 1): 800, (4, 2): 700,
+        (1, None): 100, (3, None): 100, (4, None): 100,
+    }
+
+
 def test_ledger_and_reconciliation_are_stored(spark, folder):
     ledger = jobs.build_ledger(spark, folder)
     assert ledger.inputFiles() and "ledger" in ledger.inputFiles()[0] and ledger.count() == 19 + 3
