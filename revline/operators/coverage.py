@@ -31,9 +31,11 @@ def invoices_and_topups(movements: DataFrame, shift: int = SCAN_SHIFT) -> DataFr
     )
 
 
-def topups_used(rows: DataFrame, shift: int = SCAN_SHIFT) -> DataFrame:
+def topups_used(rows: DataFrame, shift: int = SCAN_SHIFT, keep: tuple[str, ...] = ()) -> DataFrame:
     """``account_id, seq, op_date, repaid`` of top-ups that repay something; ``repaid`` is the account's total so far.
 
+    ``keep`` names further columns of ``rows`` to pass through, or ``repaid_before``: the total before the top-up.
+
     A top-up that exceeds what is open loses the rest. The total lost so far is
     the largest lead that all top-ups have ever had over the invoices before them.
     """
@@ -42,7 +44,8 @@ def topups_used(rows: DataFrame, shift: int = SCAN_SHIFT) -> DataFrame:
     lost_before = F.greatest(F.lit(0), "before")
     lost = F.greatest(F.lit(0), "before", "lead")
     used = scanned.filter(F.col("amount") > lost - lost_before)
-    return used.select("account_id", "seq", "op_date", (F.col("paid") - lost).alias("repaid"))
+    used = used.withColumn("repaid_before", F.col("paid") - F.col("amount") - lost_before)
+    return used.select("account_id", "seq", "op_date", (F.col("paid") - lost).alias("repaid"), *keep)
 
 
 def invoice_topup_coverage(rows: DataFrame, used: DataFrame, shift: int = SCAN_SHIFT) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
+from revline.operators.coverage import invoices_and_topups
+from revline.operators.invoice_sets import exact_invoice_sets as exact_sets_of
 from revline.operators.least_topups import smallest_topups_needed as least_topups
 from revline.operators.movements import movement_versions
 from revline.operators.regimes import utilization_regimes as regimes_of
@@ -371,3 +373,9 @@ def smallest_topups_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 def utilization_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each account's level of credit use changed for good, and the level before and after."""
     return regimes_of(load_inputs(spark, data_dir).closing)
+
+
+def exact_invoice_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ups that equal the sum of some open invoices, and which invoices these are."""
+    i = load_inputs(spark, data_dir)
+    return exact_sets_of(invoices_and_topups(i.movements, i.shift), i.shift)

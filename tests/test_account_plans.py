@@ -13,6 +13,8 @@ import pytest
 from golden import E, G, P, T, accounts
 
 from revline import schema
+from revline.operators.coverage import invoices_and_topups
+from revline.operators.invoice_sets import exact_invoice_sets
 from revline.operators.ledger import build_ledger
 from revline.operators.least_topups import smallest_topups_needed
 from revline.operators.movements import normalize_movements
@@ -82,6 +84,47 @@ def test_least_topups_equal_a_plain_replay(spark):
     assert smallest_topups_needed(ledger.limit(0), terms).count() == 0
 
 
+def sets_by_trying_all(rows, window):
+    """Every subset of the open invoices before each top-up; invoices are repaid oldest first."""
+    out, open_, seen = {}, {}, []
+    for account, seq, _, kind, amount, _ in sorted(rows, key=lambda r: r[1]):
+        cents = round(amount * 100)
+        if kind == P:
+            open_[seq] = -cents
+            seen.append(seq)
+            continue
+        tried = [s for s in seen[-window:] if open_.get(s)]
+        full = {r[1]: round(-r[4] * 100) for r in rows if r[3] == P}
+        fits = [c for k in range(1, len(tried) + 1) for c in combinations(tried, k) if sum(full[s] for s in c) == cents]
+        if fits:
+            out[account, seq] = (list(min(fits, key=lambda c: (len(c), c))), len(fits))
+        for s in list(open_):
+            paid = min(open_[s], cents)
+            open_[s], cents = open_[s] - paid, cents - paid
+            if not open_[s]:
+                del open_[s]
+    return out
+
+
+def test_exact_invoice_sets_equal_trying_all_subsets(spark):
+    draw = random.Random(8)
+    rows = []
+    for account in range(1, 7):
+        for seq in range(1, 90):
+            paid = draw.random() < 0.7
+            amount = -draw.choice([10.0, 20.0, 25.5, 40.1, 70.25]) if paid else draw.choice([10.0, 35.5, 60.1, 95.75, 30.0, 121.0])
+            rows.append((account, seq * 3, D(2024, 1, 1), P if paid else T, amount, 1))
+    want = {}
+    for account in range(1, 7):
+        want.update(sets_by_trying_all([r for r in rows if r[0] == account], 7))
+    assert len(want) > 30 and {n for _, n in want.values()} > {1, 2}
+    moves = normalize_movements(lines(spark, rows))
+    for shift in (2, 21):
+        out = exact_invoice_sets(invoices_and_topups(moves, shift), shift, window=7).collect()
+        assert {(r.account_id, r.seq): (r.invoices, r.n_sets) for r in out} == want
+    assert exact_invoice_sets(invoices_and_topups(moves.limit(0))).count() == 0
+
+
 def cost_of(values, begins):
     parts = np.split(values, begins[1:])
     return sum(((p - p.mean()) ** 2).sum() + 2 for p in parts)
