@@ -35,7 +35,7 @@ def period_totals(movements: DataFrame, start: dt.date, end: dt.date) -> DataFra
     )
 
 
-def _side_aggregates(amount: Column, description: Column, prefix: str = "") -> list[Column]:
+def side_aggregates(amount: Column, description: Column, prefix: str = "") -> list[Column]:
     """Count, NULL count and sum of invoices and of transfers, in one pass."""
     out = []
     for name, literal in (("inv", INVOICES), ("trf", TRANSFER)):
@@ -73,9 +73,14 @@ def _verdict_columns(prefix: str = "") -> list[Column]:
     ]
 
 
+def reconciled_columns(prefix: str = "") -> dict[str, Column]:
+    """The columns ``RECONCILED`` by name, from the ``side_aggregates`` of this prefix."""
+    return dict(zip(RECONCILED, _verdict_columns(prefix)))
+
+
 def _reconcile_grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
     relevant = rows.filter(F.col("description").isin(INVOICES, TRANSFER))
-    grouped = relevant.groupBy(*keys).agg(*_side_aggregates(F.col("amount"), F.col("description")))
+    grouped = relevant.groupBy(*keys).agg(*side_aggregates(F.col("amount"), F.col("description")))
     return grouped.select(*keys, *_verdict_columns())
 
 
@@ -169,7 +174,7 @@ def payment_reconciliation_report(movements: DataFrame, reviews: DataFrame) -> D
     daily = (
         movements.filter(F.col("value_date").isNotNull() & F.col("description").isin(INVOICES, TRANSFER))
         .groupBy("account_id", "value_date")
-        .agg(*_side_aggregates(F.col("amount"), F.col("description")))
+        .agg(*side_aggregates(F.col("amount"), F.col("description")))
     )
     review_days = days_of_reviews(reviews, daily, "value_date")
     joined = review_days.join(daily, ["account_id", "value_date"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
-from revline.operators import approx, audit, classify, daily, ledger, quality, reconcile
+from revline.operators import approx, audit, classify, daily, ledger, misspelt, quality, reconcile
 from revline.operators.coverage import invoices_and_topups
 from revline.operators.invoice_sets import exact_invoice_sets as exact_sets_of
 from revline.operators.least_topups import smallest_topups_needed as least_topups
@@ -379,3 +379,10 @@ def exact_invoice_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ups that equal the sum of some open invoices, and which invoices these are."""
     i = load_inputs(spark, data_dir)
     return exact_sets_of(invoices_and_topups(i.movements, i.shift), i.shift)
+
+
+def misspelt_type_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reconciliations that overlook differently written types; the texts are listed in a table below the shared folder."""
+    movements = load_inputs(spark, data_dir).movements
+    misspelt.misspelt_types(movements).write.parquet(run_dir(spark, "misspelt_types"))
+    return misspelt.misspelt_type_impact(movements)

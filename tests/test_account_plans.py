@@ -11,12 +11,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 from golden import E, G, P, T, accounts
+from pyspark.sql import functions as F
 
 from revline import schema
 from revline.operators.coverage import invoices_and_topups
 from revline.operators.invoice_sets import exact_invoice_sets
 from revline.operators.ledger import build_ledger
 from revline.operators.least_topups import smallest_topups_needed
+from revline.operators.misspelt import misspelt_type_impact, misspelt_types
 from revline.operators.movements import normalize_movements
 from revline.operators.regimes import best_regimes, utilization_regimes
 from revline.session import run_dir
@@ -178,3 +180,19 @@ def test_idle_alerts_follow_late_and_changed_lines(spark):
         (0, "raised", 3, day(-60)), (1, "raised", 1, day(0)), (1, "raised", 2, day(5)), (1, "raised", 3, day(0)),
         (2, "withdrawn", 1, day(0)), (3, "raised", 1, day(20)), (3, "raised", 2, day(20)), (3, "withdrawn", 2, day(5)),
     ]
+
+
+def test_misspelt_types_change_reconciliations(spark):
+    day = D(2024, 1, 5)
+    kinds = ["  pagamenti\u00a0 DIVERSI", "Pagamenti diversi: rif. 7", "Pagamenti diversi7", "Pagamenti diversié", "xPagamenti diversi", None]
+    rows = [(1, i, day, k, -10.0, 1) for i, k in enumerate(kinds)] + [(1, 9, day, T, 15.0, 1)]
+    rows += [(2, 1, day, T.upper(), 5.0, 1), (3, 1, day, P, -5.0, 1), (3, 2, day, T + " ", None, 1), (4, 1, day, T, 5.0, 1)]
+    moves = normalize_movements(lines(spark, rows)).withColumn("value_date", F.col("op_date"))
+    month = D(2024, 1, 1)
+    assert sorted(map(tuple, misspelt_type_impact(moves).collect())) == [
+        (1, month, 0, 15, False, -20, 15, True, True), (2, month, None, None, None, 0, 5, False, True),
+        (3, month, -5, 0, True, -5, None, None, True),
+    ]
+    assert {(r.description, r.counts_as, r.movements) for r in misspelt_types(moves).collect()} == {
+        (kinds[0], P, 1), (kinds[1], P, 1), (T.upper(), T, 1), (T + " ", T, 1),
+    }
