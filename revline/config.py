@@ -14,6 +14,8 @@ LOAN_DISBURSEMENT = "Accredito per liq.ne finan.to"  # loan disbursement credit
 
 KNOWN_TYPES = (TRANSFER, INVOICES, ADVANCES, LOAN_PAYOFF, LOAN_DISBURSEMENT)
 
+INTEREST = "Interessi passivi"  # interest charged on the drawn amount
+
 # Daily flow columns and the movement type each one sums, in output order.
 FLOW_COLUMNS = (
     ("invoices_paid", INVOICES),

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from revline.config import CALENDAR_END, CALENDAR_START, DEFAULT_THRESHOLD
 from revline.operators import approx, audit, classify, daily, ledger, misspelt, quality, reconcile
 from revline.operators.coverage import invoices_and_topups
+from revline.operators.dealer_groups import dealer_name_groups as groups_of
+from revline.operators.interest import interest_charge_check as interest_check_of
 from revline.operators.invoice_sets import exact_invoice_sets as exact_sets_of
 from revline.operators.least_topups import smallest_topups_needed as least_topups
 from revline.operators.movements import movement_versions
@@ -386,3 +388,23 @@ def misspelt_type_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     movements = load_inputs(spark, data_dir).movements
     misspelt.misspelt_types(movements).write.parquet(run_dir(spark, "misspelt_types"))
     return misspelt.misspelt_type_impact(movements)
+
+
+def dealer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dealers that hold credit lines under several codes, with their joint limit and drawn amount."""
+    i = load_inputs(spark, data_dir)
+    return groups_of(i.accounts, i.lines)
+
+
+def interest_charge_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest charged each quarter against the amount drawn, reckoned by value date."""
+    i = load_inputs(spark, data_dir)
+    return interest_check_of(i.movements, i.accounts)
+
+
+def anonymized_statement_export(spark: SparkSession, data_dir: str, key: str = "share-key") -> DataFrame:
+    """Statements, credit lines and review requests to share outside, written below the shared folder.
+
+    Give a secret ``key`` of your own; exports under one key refer to an account alike.
+    """
+    return reports.anonymized_export(load_inputs(spark, data_dir), run_dir(spark, "anonymized"), key)

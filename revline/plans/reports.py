@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revline.operators import audit, classify, coverage, daily, dossier, forecast, reconcile
+from revline.operators import anonymize, audit, classify, coverage, daily, dossier, forecast, reconcile
 from revline.plans.inputs import Inputs
 from revline.schema import CLOSING_COLUMNS, LEDGER_COLUMNS
 from revline.sources.reports import write_reports
@@ -120,3 +120,10 @@ def export_account_reports(inputs: Inputs, out_dir: str) -> DataFrame:
     for more in listed[1:]:
         out = out.unionByName(more)
     return out
+
+
+def anonymized_export(inputs: Inputs, out_dir: str, key: str) -> DataFrame:
+    """Write ``credit_lines``, ``review_periods`` and ``movements`` without anything that names a dealer; return the last."""
+    for name, table in (("credit_lines", inputs.accounts), ("review_periods", inputs.reviews)):
+        stored_rows(anonymize.anonymized_register(table, key), os.path.join(out_dir, name))
+    return stored_rows(anonymize.anonymized_movements(inputs.movements, key, inputs.shift), os.path.join(out_dir, "movements"))
