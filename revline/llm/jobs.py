@@ -12,11 +12,10 @@ from revline.llm import (
 )
 from revline.llm.bpe import BpeColumns
 from revline.llm.fuzzy_lines import drop_repeated_lines
-from revline.llm.joins import join_figures
 from revline.llm.html_text import extract_main_text
-from revline.llm.storage import stored
+from revline.llm.joins import join_figures
 from revline.llm.token_counts import piece_count
-from revline.session import run_dir
+from revline.session import run_dir, stored
 
 VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"

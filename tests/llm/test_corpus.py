@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from revline.llm import components, fuzzy_lines, jobs, shingle_join, similar_sets, url_rules, warc
+from revline.llm import fuzzy_lines, jobs, shingle_join, similar_sets, url_rules, warc
+from revline.operators.components import connected_components
 from revline.session import run_dir
 
 
@@ -35,11 +36,11 @@ def shingle_set(text, n):
 
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7), (200, 201), (201, 200), (None, 5)]
-    found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     got = {r.node: r.root for r in found.collect()}
     nodes = {n for a, b in edges for n in (a, b) if a != b and a}
     assert got == roots(nodes, [e for e in edges if e[0]])
-    assert components.connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
 def near_copies(prose):
