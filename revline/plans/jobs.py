@@ -22,6 +22,8 @@ from revline.operators.invoice_sets import exact_invoice_sets as exact_sets_of
 from revline.operators.least_topups import smallest_topups_needed as least_topups
 from revline.operators.movements import movement_versions
 from revline.operators.regimes import utilization_regimes as regimes_of
+from revline.operators.segments import account_measures
+from revline.operators.segments import account_segments as segments_of
 from revline.plans import ingest, reports
 from revline.plans.inputs import load_inputs
 from revline.session import run_dir
@@ -408,3 +410,10 @@ def anonymized_statement_export(spark: SparkSession, data_dir: str, key: str = "
     Give a secret ``key`` of your own; exports under one key refer to an account alike.
     """
     return reports.anonymized_export(load_inputs(spark, data_dir), run_dir(spark, "anonymized"), key)
+
+
+def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in a few groups that use and top up their credit line alike."""
+    ledger = reports.store_ledger(load_inputs(spark, data_dir), run_dir(spark, "ledger"))
+    scorecard = classify.dealer_transfer_scorecard(classify.classify_transfers(ledger))
+    return segments_of(account_measures(daily.daily_closing(ledger), scorecard))
