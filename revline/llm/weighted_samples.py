@@ -17,30 +17,41 @@ from pyspark.sql.window import Window
 from revline.session import stored
 
 DRAWS = 128
-#: Draws computed side by side; many more at once make the generated code too long to be compiled well.
-PASS = 16
+#: Draws computed side by side; with more, the generated code is too long to be compiled well.
+PASS = 8
+#: The smallest a of n words is above SURE / n once in exp(SURE), or 500 million, draws.
+SURE = 20.0
+LAST_RANK = 120 << 24
 ID_BLOCK = 1 << 16
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def _uniform(bits: Column, at: int, n: int) -> Column:
     """``n`` of the hash's bits as a number between 0 and 1, never either."""
-    return (F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << n) - 1).cast("bigint")).cast("double") + 0.5) / float(1 << n)
+    return (F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << n) - 1).cast("bigint")).cast("double") + 0.5) * (1 / (1 << n))
 
 
-def _sample(word: Column, log_weight: Column, draw: Column) -> Column:
+def _sample(word: Column, log_weight: Column, draw: Column, enough: Column) -> Column:
     """Rank and sample of one weighted word in one draw, as one number: the rank above, 32 bits of the sample below.
 
     r and c are Gamma(2, 1), b is uniform; the level is t = floor(ln w / r + b),
     and words rank by ln a = ln c - r (t - b + 1).
+
+    Logarithms are slow, and only the smallest a of a text counts. Words whose a is above
+    ``enough`` for sure get a rank behind all others instead: with x = exp(-r) and q = exp(-c), the
+    a of a word of weight 1 is at least 2 (1 - q) / (1 + q) times x / (x + (1 - b) (1 - x)).
     """
     bits = F.xxhash64(word, draw)
-    r = -F.log(_uniform(bits, 0, 13) * _uniform(bits, 13, 13))
-    c = -F.log(_uniform(bits, 26, 13) * _uniform(bits, 39, 13))
+    x = _uniform(bits, 0, 13) * _uniform(bits, 13, 13)
+    q = _uniform(bits, 26, 13) * _uniform(bits, 39, 13)
     b = _uniform(bits, 52, 12)
+    r, c = -F.log(x), -F.log(q)
     level = F.floor(log_weight / r + b)
     rank = ((F.log(c) - r * (level - b + 1) + 100) * float(1 << 24)).cast("bigint")
-    return F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(bits, level).bitwiseAND(F.lit(0xFFFFFFFF).cast("bigint")))
+    low = F.lit(0xFFFFFFFF).cast("bigint")
+    far = (log_weight == 0) & ((1 - q) * 2 * x > enough * (1 + q) * (x + (1 - b) * (1 - x)))
+    behind = F.lit(LAST_RANK << 32).bitwiseOR(bits.bitwiseAND(low))
+    return F.when(far, behind).otherwise(F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(bits, level).bitwiseAND(low)))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", draws: int = DRAWS) -> DataFrame:
@@ -51,10 +62,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", draws: i
     ``keys`` must tell rows apart. If ``texts`` is already partitioned by some of
     them, nothing more is shuffled.
     """
-    words = texts.select(*keys, F.explode(F.split(F.col(text), WHITE_SPACE)).alias("_word")).filter("_word <> ''")
-    weighted = words.groupBy(*keys, F.xxhash64("_word").alias("_word")).agg(F.log(F.count("*")).alias("_weight"))
+    parts = texts.select(*keys, F.split(F.col(text), WHITE_SPACE).alias("_parts"))
+    # at most the first and the last part are empty and no words
+    enough = (SURE / F.greatest(F.size("_parts") - 2, F.lit(0.5))).alias("_enough")
+    words = parts.select(*keys, enough, F.explode("_parts").alias("_word")).filter("_word <> ''")
+    weighted = words.groupBy(*keys, "_enough", F.xxhash64("_word").alias("_word")).agg(F.log(F.count("*")).alias("_weight"))
     passes = weighted.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit((draws - 1) // PASS))))
-    first = [F.min(_sample(F.col("_word"), F.col("_weight"), F.col("_pass") * PASS + i)).alias(f"_s{i}") for i in range(PASS)]
+    first = [F.min(_sample(F.col("_word"), F.col("_weight"), F.col("_pass") * PASS + i, F.col("_enough"))).alias(f"_s{i}") for i in range(PASS)]
     low = [F.shiftright(F.shiftleft(f"_s{i}", 32), 32).cast("int") for i in range(PASS)]
     parts = passes.groupBy(*keys, "_pass").agg(*first).select(*keys, F.struct("_pass", F.array(*low).alias("samples")).alias("_part"))
     ordered = F.sort_array(F.collect_list("_part"))["samples"]

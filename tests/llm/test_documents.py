@@ -255,3 +255,10 @@ def test_edited_texts(table, prose):
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
     assert got[5].fingerprint == got[200001].fingerprint != got[9].fingerprint
     assert got[200000].fingerprint == "" and got[200000].near_next == 1.0 and got[200001].near_next == 0.0
+
+
+def test_words_ruled_out_early_change_no_fingerprint(spark, prose, monkeypatch):
+    texts = spark.createDataFrame([(i, prose(i, n) + " again" * (i % 4)) for i, n in enumerate((1, 2, 5, 40, 300, 900))], "i int, text string")
+    short = {r.i: r.samples for r in weighted_samples.fingerprints(texts, ["i"]).collect()}
+    monkeypatch.setattr(weighted_samples, "SURE", 1e9)  # no word is ruled out
+    assert {r.i: r.samples for r in weighted_samples.fingerprints(texts, ["i"]).collect()} == short
