@@ -17,6 +17,9 @@ from revline.session import stored
 
 RUN = 7  #: characters of a shingle
 BANDS, ROWS = 25, 4
+#: Bands and rows for corpora of up to so many lines, and for any larger one; all miss one pair in 500,000 at 0.8.
+#: Unrelated lines share a key by chance: the more lines, the longer the keys must be, or chance chains most lines together.
+WIDER = [(4_000_000, 25, 4), (None, 43, 6)]
 PERCENT = 80
 #: Characters whose hashes are held at once; few enough for a processor's cache.
 PART_CHARS = 100_000
@@ -52,7 +55,12 @@ def line_set(line: str) -> np.ndarray:
     return mixed[first]
 
 
-def line_keys(lines: list[str]) -> Iterator[np.ndarray]:
+def bands_for(n_lines: int) -> tuple[int, int]:
+    """Number of bands and rows of each for a corpus of ``n_lines`` lines."""
+    return next((bands, rows) for most, bands, rows in WIDER if most is None or n_lines <= most)
+
+
+def line_keys(lines: list[str], bands: int = BANDS, rows: int = ROWS) -> Iterator[np.ndarray]:
     """Band keys (lines x bands) of consecutive lines, a part at a time."""
     at = 0
     while at < len(lines):
@@ -69,16 +77,16 @@ def line_keys(lines: list[str]) -> Iterator[np.ndarray]:
             hashes[(starts + sizes - back)[sizes > back]] = NO_SHINGLE
         short = np.flatnonzero(sizes < RUN)
         hashes[starts[short]] = [character_hashes(part[i])[0] for i in short]
-        yield min_hash_bands(hashes, starts, BANDS, ROWS)
+        yield min_hash_bands(hashes, starts, bands, rows)
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _band_keys(batches: Iterator[pa.RecordBatch], bands: int = BANDS, rows: int = ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Nodes and band keys of the distinct lines of each batch of ``node, text``."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         first = np.sort(np.unique(ids, return_index=True)[1])
         ids, at = ids[first], 0
-        for keys in line_keys(batch.column(1).take(pa.array(first)).to_pylist()):
+        for keys in line_keys(batch.column(1).take(pa.array(first)).to_pylist(), bands, rows):
             yield ids[at : at + len(keys)], keys
             at += len(keys)
 
@@ -134,10 +142,11 @@ def line_components(lines: DataFrame, n_lines: int) -> DataFrame:
 
     Lines link when their character shingles have a Jaccard similarity of 0.8 or
     more. 25 bands of 4 MinHash values miss one pair in 500,000 at 0.8 and fewer than one in
-    10^11 at 0.9.
+    10^11 at 0.9; so do the 43 bands of 6 that larger corpora get.
     """
-    bits = bucket_bits(n_lines * BANDS)
-    packed = lines.mapInArrow(lambda batches: pack_keys(_band_keys(batches), bits), PACKED)
+    bands, rows = bands_for(n_lines)
+    bits = bucket_bits(n_lines * bands)
+    packed = lines.mapInArrow(lambda batches: pack_keys(_band_keys(batches, bands, rows), bits), PACKED)
     return connected_components(similar_links(lines, packed, bits, link_lines))
 
 

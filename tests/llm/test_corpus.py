@@ -185,3 +185,15 @@ def test_lines_link_as_comparing_all_pairs_does(table, prose):
     assert roots(range(len(lines)), fuzzy_lines.link_lines(lines, side)) == roots(range(len(lines)), across)
     kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(table(enumerate(lines))).collect()}
     assert kept == set(want.values())
+
+
+def test_large_corpora_get_keys_that_unrelated_lines_rarely_share(prose):
+    unrelated = [prose(i, 6) for i in range(3000)]
+    near = prose(1, 60)
+
+    def shared(lines, n_lines):
+        keys = np.concatenate(list(fuzzy_lines.line_keys(lines, *fuzzy_lines.bands_for(n_lines))))
+        return keys.size - np.unique(keys).size
+
+    assert 5 * shared(unrelated, 10**8) < shared(unrelated, 1000)
+    assert shared([near, near + " and more"], 10**8) > 20
