@@ -151,3 +151,18 @@ def test_dealer_group_exposure_adds_the_group_lines(spark):
     assert g.utilization == 0.2
     assert (got[("DLR3", D(2025, 1, 2))].unknown_balances, got[("DLR3", D(2025, 1, 2))].utilization) == (1, 0.0)
     assert got[("DLR3", D(2025, 1, 3))].utilization == float("inf")
+
+
+def test_dealer_group_exposure_is_summed_before_it_is_spread_over_days(spark):
+    # made up for the test: 300 lines of one dealer, each with one movement
+    closing = spark.range(300).selectExpr(
+        "id as account_id", "date'2025-01-01' as op_date", "cast(-1 as decimal(18,2)) as balance",
+        "cast(4 as decimal(18,2)) as credit_limit", "0.25D as utilization",
+    )
+    acc = spark.range(300).selectExpr("id as account_id", "'DLR1' as dealer_code")
+    out = daily.dealer_group_daily_exposure(closing, acc, D(2025, 12, 31))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
+    days = out.collect()
+    assert len(days) == 365
+    assert {(r.accounts, r.drawn, r.limits, r.utilization) for r in days} == {(300, Decimal(300), Decimal(1200), 0.25)}
