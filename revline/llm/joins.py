@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 #: Keys with at least one row in so many are joined without a shuffle; there cannot be more such keys than this.
 SHARE = 1000
-#: Keys are told apart roughly by so many slots; the slots in use are broadcast, so there cannot be more rows than this.
-SLOTS = 2**21
+#: Keys are told apart roughly by 64 slots a word; the words in use are broadcast, so there cannot be more rows than this.
+WORDS = 2**21
 
 
 def join_figures(rows: DataFrame, figures: DataFrame, key: str, count: str) -> DataFrame:
@@ -34,8 +34,10 @@ def split_by_match(rows: DataFrame, key: Column, keys: Column, of: DataFrame) ->
     """``rows`` whose ``key`` may be among the ``keys`` of another table, and those whose key is not.
 
     A first sieve before a join: wide rows without a partner need not be shuffled. It
-    compares slots of hashes, so some rows without a partner pass; with far more keys than slots, all do.
+    compares slots of hashes, so some rows without a partner pass: one in 14 with ten million keys.
     """
-    used = F.broadcast(of.select(F.pmod(F.xxhash64(keys), F.lit(SLOTS)).alias("_slot")).distinct())
-    same = F.pmod(F.xxhash64(key), F.lit(SLOTS)) == F.col("_slot")
+    slot, given = (F.pmod(F.xxhash64(c), F.lit(64 * WORDS)) for c in (keys, key))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot, F.lit(64)).cast("int"))
+    used = F.broadcast(of.groupBy(F.shiftright(slot, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    same = (F.shiftright(given, 6) == F.col("_word")) & (F.getbit("_bits", F.pmod(given, F.lit(64)).cast("int")) == 1)
     return rows.join(used, same, "left_semi"), rows.join(used, same, "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revline.llm import html_text, packing, personal_data, quality_rules, weighted_samples
 from revline.llm.bpe import ByteBpe, BpeColumns
+from revline.llm.joins import split_by_match
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "a", "\u00a0 \x1c x", "one two three " * 40, "L1 a\nL1 a\n\n\nL1 a\nother", "é😀 " * 70, "x" * 5000, "A B C! " * 60]
@@ -262,3 +263,12 @@ def test_words_ruled_out_early_change_no_fingerprint(spark, prose, monkeypatch):
     short = {r.i: r.samples for r in weighted_samples.fingerprints(texts, ["i"]).collect()}
     monkeypatch.setattr(weighted_samples, "SURE", 1e9)  # no word is ruled out
     assert {r.i: r.samples for r in weighted_samples.fingerprints(texts, ["i"]).collect()} == short
+
+
+def test_few_rows_without_a_partner_pass_the_sieve(spark):
+    keys = spark.range(4_000_000)
+    rows = spark.range(3_999_000, 4_001_000)
+    passed, rest = split_by_match(rows, rows["id"], F.col("id"), keys)
+    assert passed.filter("id < 4000000").count() == 1000
+    assert passed.filter("id >= 4000000").count() < 100
+    assert passed.count() + rest.count() == 2000
