@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from revline.functions.dates import lookback_date, parse_day_month_year
 from revline.operators import classify, daily, ledger
-from revline.operators.movements import normalize_movements
+from revline.operators.movements import dealt_by_movement, normalize_movements
 
 D = dt.date
 
@@ -166,3 +166,16 @@ def test_dealer_group_exposure_is_summed_before_it_is_spread_over_days(spark):
     days = out.collect()
     assert len(days) == 365
     assert {(r.accounts, r.drawn, r.limits, r.utilization) for r in days} == {(300, Decimal(300), Decimal(1200), 0.25)}
+
+
+def test_large_tables_get_tasks_of_bounded_size(spark):
+    ids = spark.range(4000)
+    texts = {"data_operazione": F.lit("05/01/2024"), "data_valuta": F.lit("05/01/2024"), "descrizione": F.lit("x"), "divisa": F.lit("EUR")}
+    lines = ids.select(F.floor(F.col("id") / 200).alias("account_id"), F.floor(F.col("id") / 2).alias("seq"), F.lit("f").alias("file_name"),
+                       F.lit(dt.datetime(2024, 2, 1)).alias("loaded_at"), F.lit(1.0).alias("importo"), *[v.alias(k) for k, v in texts.items()])
+    dealt = dealt_by_movement(lines, 100)
+    assert dealt.rdd.getNumPartitions() == 40
+    sizes = normalize_movements(dealt).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000
+    assert max(r["count"] for r in sizes) < 100
+    assert dealt_by_movement(lines, 1000) is lines
