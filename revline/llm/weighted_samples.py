@@ -39,7 +39,8 @@ def _sample(word: Column, log_weight: Column, draw: Column, enough: Column) -> C
 
     Logarithms are slow, and only the smallest a of a text counts. Words whose a is above
     ``enough`` for sure get a rank behind all others instead: with x = exp(-r) and q = exp(-c), the
-    a of a word of weight 1 is at least 2 (1 - q) / (1 + q) times x / (x + (1 - b) (1 - x)).
+    a of a word of weight 1 is at least 2 (1 - q) / (1 + q) times x / (x + (1 - b) (1 - x)), and that of
+    a word of weight w times x / w. ``enough`` comes multiplied by the weight.
     """
     bits = F.xxhash64(word, draw)
     x = _uniform(bits, 0, 13) * _uniform(bits, 13, 13)
@@ -49,7 +50,7 @@ def _sample(word: Column, log_weight: Column, draw: Column, enough: Column) -> C
     level = F.floor(log_weight / r + b)
     rank = ((F.log(c) - r * (level - b + 1) + 100) * float(1 << 24)).cast("bigint")
     low = F.lit(0xFFFFFFFF).cast("bigint")
-    far = (log_weight == 0) & ((1 - q) * 2 * x > enough * (1 + q) * (x + (1 - b) * (1 - x)))
+    far = (1 - q) * 2 * x > enough * (1 + q) * F.when(log_weight == 0, x + (1 - b) * (1 - x)).otherwise(1.0)
     behind = F.lit(LAST_RANK << 32).bitwiseOR(bits.bitwiseAND(low))
     return F.when(far, behind).otherwise(F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(bits, level).bitwiseAND(low)))
 
@@ -66,9 +67,11 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", draws: i
     # at most the first and the last part are empty and no words
     enough = (SURE / F.greatest(F.size("_parts") - 2, F.lit(0.5))).alias("_enough")
     words = parts.select(*keys, enough, F.explode("_parts").alias("_word")).filter("_word <> ''")
-    weighted = words.groupBy(*keys, "_enough", F.xxhash64("_word").alias("_word")).agg(F.log(F.count("*")).alias("_weight"))
+    weighted = words.groupBy(*keys, "_enough", F.xxhash64("_word").alias("_word")).agg(
+        F.log(F.count("*")).alias("_weight"), (F.col("_enough") * F.count("*")).alias("_near")
+    )
     passes = weighted.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit((draws - 1) // PASS))))
-    first = [F.min(_sample(F.col("_word"), F.col("_weight"), F.col("_pass") * PASS + i, F.col("_enough"))).alias(f"_s{i}") for i in range(PASS)]
+    first = [F.min(_sample(F.col("_word"), F.col("_weight"), F.col("_pass") * PASS + i, F.col("_near"))).alias(f"_s{i}") for i in range(PASS)]
     low = [F.shiftright(F.shiftleft(f"_s{i}", 32), 32).cast("int") for i in range(PASS)]
     parts = passes.groupBy(*keys, "_pass").agg(*first).select(*keys, F.struct("_pass", F.array(*low).alias("samples")).alias("_part"))
     ordered = F.sort_array(F.collect_list("_part"))["samples"]
