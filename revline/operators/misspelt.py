@@ -26,6 +26,12 @@ def meant_type(description: Column) -> Column:
     return meant
 
 
+def meant_movements(movements: DataFrame) -> DataFrame:
+    """Movements whose text means invoices or top-ups, with what both analyses below read of them."""
+    meant = meant_type(F.col("description")).isin(INVOICES, TRANSFER)
+    return movements.filter(meant).select("account_id", "value_date", "description", "amount")
+
+
 def misspelt_types(movements: DataFrame) -> DataFrame:
     """``description, counts_as, movements``: every text that means a type without being its exact name."""
     meant = movements.withColumn("counts_as", meant_type(F.col("description"))).filter("description <> counts_as")

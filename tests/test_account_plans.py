@@ -18,7 +18,7 @@ from revline.operators.coverage import invoices_and_topups
 from revline.operators.invoice_sets import exact_invoice_sets
 from revline.operators.ledger import build_ledger
 from revline.operators.least_topups import smallest_topups_needed
-from revline.operators.misspelt import misspelt_type_impact, misspelt_types
+from revline.operators.misspelt import meant_movements, misspelt_type_impact, misspelt_types
 from revline.operators.movements import normalize_movements
 from revline.operators.regimes import best_regimes, utilization_regimes
 from revline.session import run_dir
@@ -196,3 +196,13 @@ def test_misspelt_types_change_reconciliations(spark):
     assert {(r.description, r.counts_as, r.movements) for r in misspelt_types(moves).collect()} == {
         (kinds[0], P, 1), (kinds[1], P, 1), (T.upper(), T, 1), (T + " ", T, 1),
     }
+
+
+def test_misspelt_types_need_only_invoices_and_topups(spark):
+    day = D(2024, 1, 5)
+    rows = [(1, 1, day, P.upper(), -10.0, 1), (1, 2, day, T, 15.0, 1), (1, 3, day, "Interessi passivi", -1.0, 1), (1, 4, day, None, -1.0, 1)]
+    moves = normalize_movements(lines(spark, rows)).withColumn("value_date", F.col("op_date"))
+    meant = meant_movements(moves)
+    assert meant.count() == 2
+    for analysis in (misspelt_types, misspelt_type_impact):
+        assert analysis(meant).collect() == analysis(moves).collect() != []
