@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from golden import MOVES, accounts, raw_lines
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revline.functions.dates import lookback_date, parse_day_month_year
 from revline.operators import classify, daily, ledger
-from revline.operators.movements import dealt_by_movement, normalize_movements
+from revline.operators.movements import dealt_by_movement, normalize_movements, parse_copies
 
 D = dt.date
 
@@ -23,6 +24,13 @@ def test_date_layouts(spark):
     assert got == [D(2024, 1, 5)] * 5 + [None] * 6
 
 
+def test_reading_lines_is_compiled(spark, capsys):
+    # Java only interprets methods of more than 8,000 bytes of code, which takes several times as long
+    parse_copies(raw_lines(spark, MOVES)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_sunday_looks_back_to_thursday(spark):
     df = spark.createDataFrame([(D(2024, 1, 14),), (D(2024, 1, 13),), (D(2024, 1, 15),), (D(2024, 1, 16),)], "d date")
     got = [r.l for r in df.select(lookback_date(F.col("d")).alias("l")).collect()]
